@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state exactly.
+
+Each constant is named for what it computes and reads the input tables as views
+named after them.  The tests compare the Spark queries with these statements.
+"""
+
+ORACLES: dict[str, str] = {}
