@@ -249,6 +249,9 @@ def merge_feature_increment(increment: DataFrame, table: str, quarantine_table:
         write_feature_snapshot(spark.createDataFrame([], _feature_table_schema()), table)
     if not table_exists(spark, quarantine_table):
         overwrite_table(spark.createDataFrame([], QUARANTINE_SCHEMA), quarantine_table)
+    # Another session (a streaming micro-batch, say) may have rewritten the tables.
+    spark.catalog.refreshTable(table)
+    spark.catalog.refreshTable(quarantine_table)
     current = read_feature_table(spark, table)
     quarantine = spark.table(quarantine_table)
     blocked = quarantine.where(F.col("reason") == CONFLICTING_KEY).select(KEY).distinct() \
