@@ -66,8 +66,11 @@ class TreeEnsemble:
                     raise ValueError(f"tree {tree.tree_id} of run {self.run_id} points to a missing node")
             left = np.array([pos[nd[0]] if nd[0] >= 0 else -1 for nd in node])
             right = np.array([pos[nd[1]] if nd[0] >= 0 else -1 for nd in node])
-            feat = np.array([nd[2] if nd[0] >= 0 else 0 for nd in node], dtype=np.int64)
-            thr = np.array([nd[3] if nd[0] >= 0 else 0.0 for nd in node], dtype=np.float64)
+            # An inner node without a split compares against NULL, so every row goes
+            # right: a NaN threshold makes ``x <= threshold`` false for all x.
+            feat = np.array([nd[2] if nd[0] >= 0 and nd[2] is not None else 0 for nd in node], dtype=np.int64)
+            thr = np.array([nd[3] if nd[0] >= 0 and nd[2] is not None and nd[3] is not None else np.nan
+                            for nd in node], dtype=np.float64)
             val = np.array([nd[4] for nd in node], dtype=np.float64)
             out.append((tree.weight, left, right, feat, thr, val, leaf, pos[0]))
         return out
@@ -95,6 +98,10 @@ class TreeEnsemble:
                 if left < 0:
                     records.append((tree.weight * value, path))
                     continue
+                if feature is None or threshold is None:
+                    # No split: every row, whatever it knows, goes right.
+                    stack.append((right, path))
+                    continue
                 for child, goes_left in ((left, True), (right, False)):
                     child_count = tree.nodes[child][5]
                     ratio = child_count / count if count > 0 else 0.0

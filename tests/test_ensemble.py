@@ -153,3 +153,13 @@ def test_narrowing_fails_on_overflow(spark):
     ok = narrow_integers(spark.createDataFrame([(7,), (None,)], "n bigint"))
     assert ok.schema["n"].dataType.simpleString() == "int"
     assert sorted(ok.select(F.coalesce("n", F.lit(-1))).collect()) == [(-1,), (7,)]
+
+
+def test_inner_node_without_split_sends_every_row_right(spark):
+    rows = small_tree_rows()
+    rows[1] = rows[1][:9] + (None,)  # node 1 keeps its children but loses its split
+    model = ensemble(rows)
+    xs = np.array([[1.0, 5.0], [1.0, 15.0], [np.nan, np.nan], [3.0, 0.0]])
+    assert list(model.predict(xs)) == [8.0, 8.0, 20.0, 20.0]
+    paths = model.leaf_paths()
+    assert np.allclose(paths.base_value() + paths.shap(xs).sum(axis=1), model.predict(xs))
