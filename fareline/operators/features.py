@@ -83,18 +83,25 @@ def label_spine(features: DataFrame, key: str = KEY, label: str = LABEL) -> Data
 
 
 def classify_keys(features: DataFrame, columns: list[str] = FEATURES, key: str = KEY) -> DataFrame:
-    """Per non-NULL key: the least and greatest feature row, and whether they agree.
+    """Per non-NULL key: its feature row when all its rows agree, and whether they do.
 
-    ``min``/``max`` of a struct are ordinary aggregates with a map-side partial step,
-    so a key holding a huge share of the rows is folded before the shuffle instead of
-    landing whole in one task.  NULLs compare equal to NULLs and NaN to NaN, as in
-    ``GROUP BY``.
+    Rows of a key agree when, for every column, the least and greatest value are
+    equal and the column is NULL in all rows or in none (NULL equals NULL, NaN equals
+    NaN, as in ``GROUP BY``).  Per-column ``min``/``max``/``count`` are hash
+    aggregates with a map-side partial step, so a key holding a huge share of the
+    rows is folded before the shuffle instead of landing whole in one task.
     """
-    row = F.struct(*columns)
-    return (features.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("_rows"))
-            .withColumn("_agree", F.col("_lo").eqNullSafe(F.col("_hi"))))
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in columns:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
+    keyed = features.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    agree = F.lit(True)
+    for c in columns:
+        same = (F.col(f"_n_{c}") == 0) | ((F.col(f"_n_{c}") == F.col("_rows"))
+                                          & F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}")))
+        agree = agree & same
+    return keyed.select(key, F.struct(*[F.col(f"_lo_{c}").alias(c) for c in columns]).alias("_lo"),
+                        "_rows", agree.alias("_agree"))
 
 
 def accepted_features(classified: DataFrame, columns: list[str] = FEATURES, key: str = KEY) -> DataFrame:
