@@ -33,7 +33,7 @@ def with_key_guard(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     rest = [c for c in df.columns if c not in keys]
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"),
-                                     F.first(F.struct(*rest)).alias("__row"))
+                                     *[F.first(c).alias(f"__v_{c}") for c in rest])
     key_null = F.lit(False)
     for k in keys:
         key_null = key_null | F.col(k).isNull()
@@ -42,7 +42,7 @@ def with_key_guard(df: DataFrame, keys: list[str]) -> DataFrame:
                    F.raise_error(F.concat(F.lit(f"repeated key in ({', '.join(keys)}): "),
                                           F.to_json(F.struct(*keys)))))
              .otherwise(F.lit(True)))
-    return counted.where(guard).select(*keys, *[F.col(f"__row.{c}").alias(c) for c in rest])
+    return counted.where(guard).select(*keys, *[F.col(f"__v_{c}").alias(c) for c in rest])
 
 
 def write_keyed_table(df: DataFrame, keys: list[str], name: str) -> None:
