@@ -81,14 +81,14 @@ def training_job(wf: Workflow, trees: int = training.TREES, artifact: str = "tax
             .select("metric", "value", F.lit(n_test).cast("bigint").alias("n_test")))
 
 
+BATCH_TAIL = ["predicted_fare", "prediction_timestamp", "model_uri", "model_run_id", "model_alias"]
+
+
 def _scored_batch(wf: Workflow, rows: DataFrame, at: dt.datetime, keep: tuple[str, ...]) -> DataFrame:
     version = registry.choose_scoring_version(wf.versions, wf.tree_nodes, wf.model_name)
     ensemble = TreeEnsemble.load(wf.tree_nodes, version)
-    scored = score_with_version(rows, version, ensemble, keep)
-    return stamp_predictions(scored, at)
-
-
-BATCH_TAIL = ["predicted_fare", "prediction_timestamp", "model_uri", "model_run_id", "model_alias"]
+    stamped = stamp_predictions(score_with_version(rows, version, ensemble, keep), at)
+    return stamped.select(*[c for c in stamped.columns if c not in BATCH_TAIL], *BATCH_TAIL)
 
 
 def scoring_job(wf: Workflow, at: dt.datetime) -> DataFrame:

@@ -131,15 +131,15 @@ FROM rowsx x JOIN scored s ON s.rid = x.rid, chosen c"""
 SCORING_BATCH_SQL = _WITH_FALLBACK + f"""
 SELECT x.trip_sk, {", ".join(f"CAST(x.{c} AS INTEGER) AS {c}" if c != "trip_distance" else "x.trip_distance"
                              for c in FEATURES)},
-       s.score AS predicted_fare,
+       s.score AS predicted_fare, {SCORING_TIME} AS prediction_timestamp,
        'models:/' || c.model_name || '@' || c.alias AS model_uri, c.run_id AS model_run_id,
-       c.alias AS model_alias, {SCORING_TIME} AS prediction_timestamp
+       c.alias AS model_alias
 FROM rowsx x JOIN scored s ON s.rid = x.rid, chosen c"""
 
 APPENDED_LOG_SQL = f"""
 SELECT * FROM fare_batch_predictions
 UNION ALL BY NAME
-SELECT * EXCLUDE (prediction_timestamp), prediction_timestamp FROM ({SCORING_BATCH_SQL})"""
+SELECT * FROM ({SCORING_BATCH_SQL})"""
 
 _HOLDOUT = f"""
 WITH RECURSIVE {_SPLIT_CTES},

@@ -1,6 +1,6 @@
 """The model registry (``model_versions``) and the saved tree ensembles (``tree_nodes``).
 
-Only metadata of one model ever reaches the driver: the version row chosen by an
+Only metadata of one model ever reaches the Spark driver: the version row chosen by an
 alias, and the nodes of one run's ensemble, whose size is checked before it is
 collected.
 """
@@ -99,7 +99,7 @@ def choose_scoring_version(versions: DataFrame, tree_nodes: DataFrame, model_nam
 
 
 def collect_run_nodes(tree_nodes: DataFrame, run_id: str) -> list:
-    """The nodes of one run, with their number checked before they reach the driver."""
+    """The nodes of one run, with their number checked before they reach the Spark driver."""
     rows = (tree_nodes.where(F.col("run_id") == run_id)
             .select("tree_id", "node_id", "tree_weight", "prediction", "raw_count",
                     "left_child", "right_child",
