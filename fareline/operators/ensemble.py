@@ -145,7 +145,7 @@ class LeafPaths:
         """Expected score with no feature known: sum of leaf values times path shares."""
         return float(np.sum(self.value * np.prod(self.z, axis=1)))
 
-    def shap(self, x: np.ndarray, chunk_cells: int = 2_000_000) -> np.ndarray:
+    def shap(self, x: np.ndarray, chunk_cells: int = 1_000_000) -> np.ndarray:
         """Path-dependent tree Shapley values, one column per feature.
 
         For one leaf the game is ``v * prod_f (o_f if f known else z_f)``, where
@@ -163,6 +163,7 @@ class LeafPaths:
         onehot = np.zeros((n_leaves * depth, self.n_features))
         onehot[np.arange(n_leaves * depth), self.feature.reshape(-1)] = 1.0
         out = np.zeros((x.shape[0], self.n_features))
+        positive = bool(np.all(self.z > 0))
         step = max(1, chunk_cells // max(1, n_leaves * depth * k))
         for start in range(0, x.shape[0], step):
             xs = x[start:start + step][:, self.feature]                   # [n, L, D]
@@ -171,10 +172,16 @@ class LeafPaths:
             o = np.where(known, inside, self.null_ok).astype(np.float64)
             diff = o - self.z
             factors = self.z[None, :, :, None] + diff[..., None] * t       # [n, L, D, K]
-            ones = np.ones_like(factors[:, :, :1, :])
-            prefix = np.cumprod(np.concatenate([ones, factors[:, :, :-1, :]], axis=2), axis=2)
-            suffix = np.cumprod(np.concatenate([ones, factors[:, :, :0:-1, :]], axis=2), axis=2)[:, :, ::-1, :]
-            integral = (prefix * suffix) @ w                               # [n, L, D]
+            if positive:
+                # Every factor is at least z (1 - t) > 0: divide the full product.
+                others = np.prod(factors, axis=2, keepdims=True) / factors
+            else:
+                ones = np.ones_like(factors[:, :, :1, :])
+                prefix = np.cumprod(np.concatenate([ones, factors[:, :, :-1, :]], axis=2), axis=2)
+                suffix = np.cumprod(np.concatenate([ones, factors[:, :, :0:-1, :]], axis=2),
+                                    axis=2)[:, :, ::-1, :]
+                others = prefix * suffix
+            integral = others @ w                                          # [n, L, D]
             contrib = self.value[None, :, None] * diff * integral
             out[start:start + step] = contrib.reshape(contrib.shape[0], -1) @ onehot
         return out
