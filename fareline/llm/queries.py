@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import language, line_dedup, packing, quality, url_rules, vector_search
+from fareline.llm import language, line_dedup, near_dedup, packing, quality, substring_dedup, suffix_dedup, url_rules, vector_search
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -57,3 +57,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1,024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document and a digest of the words left after earlier documents' passages go."""
+    words = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\x0c\r")), "[ \\t-\\r]+", " ")
+    return (substring_dedup.remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+            .select("doc_id", "n_words", "n_removed", words.alias("kept"))
+            .select("doc_id", "n_words", "n_removed", _sha256("kept").alias("kept_sha256")))
+
+
+def long_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs again, with its other place."""
+    return suffix_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 % of their two-word shingles or more."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), words_each=2)

@@ -108,3 +108,14 @@ def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
         stop = min(max(stop, row + 1), len(column))
         yield Texts(row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row])
         row = stop
+
+
+def lowest_in_window(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """For each start, the place of the smallest of the `width` values from there on (the first, in a tie)."""
+    best, lowest = starts.copy(), values[starts]
+    for step in range(1, width):
+        other = values[starts + step]
+        lower = other < lowest
+        best[lower] = starts[lower] + step
+        np.minimum(lowest, other, out=lowest)
+    return best

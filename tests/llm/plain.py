@@ -101,3 +101,19 @@ def drop_repeats(texts, length):
         gone = {p + k for p in range(len(w) - length + 1) if first[tuple(w[p:p + length])] < i for k in range(length)}
         out[i] = (len(w), len(gone), " ".join(x for p, x in enumerate(w) if p not in gone))
     return out
+
+
+def long_repeats(texts, length):
+    """Sorted (id, start, words) of the stretches covered by windows that occur at two places or more."""
+    own = {i: words(t) for i, t in texts.items()}
+    counts = Counter(tuple(w[p:p + length]) for w in own.values() for p in range(len(w) - length + 1))
+    out = []
+    for i, w in own.items():
+        end = -1
+        for p in range(len(w) - length + 1):
+            if counts[tuple(w[p:p + length])] > 1:
+                if p > end:
+                    out.append([i, p, 0])
+                end = p + length
+                out[-1][2] = end - out[-1][1]
+    return sorted(map(tuple, out))
