@@ -51,15 +51,7 @@ class ChunkEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """(ids, first): ids of all texts, and where those of each text begin."""
-        _, ends, first = texts.word_bounds()
-        # Each word's end closes a chunk; so does the end of a text that ends in blanks or is empty.
-        last = np.zeros(len(texts), np.int64)
-        filled = first[1:] > first[:-1]
-        last[filled] = ends[first[1:][filled] - 1]
-        open_end = np.flatnonzero(last != texts.offsets[1:])
-        ends = np.insert(ends, first[1:][open_end], texts.offsets[1:][open_end])
-        first = first + np.r_[0, np.cumsum(np.isin(np.arange(len(texts)), open_end))]
-        starts = np.r_[0, ends[:-1]]
+        starts, ends, first = texts.chunk_bounds()
         hashes, where, which = np.unique(span_hashes(texts.codes(False), starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > MAX_CACHED:
             self._forget()

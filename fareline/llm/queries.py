@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import language, line_dedup, near_dedup, packing, quality, substring_dedup, suffix_dedup, url_rules, vector_search
+from fareline.llm import language, line_dedup, near_dedup, packing, piece_sampling, quality, substring_dedup, suffix_dedup, url_rules, vector_search
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -75,3 +75,9 @@ def long_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their two-word shingles or more."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), words_each=2)
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different random segmentations of every document into subword pieces."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_sampling.sample_segmentations(_table(spark, folder, "documents"), model)

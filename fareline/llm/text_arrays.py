@@ -79,6 +79,19 @@ class Texts:
         begin = np.flatnonzero(starts)
         return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, self.offsets)
 
+    def chunk_bounds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(starts, ends, first): like word_bounds, but each word with the blanks before it.
+
+        Blanks at the end of a text, or an empty text, are a chunk too, so that chunks cover all bytes.
+        """
+        _, ends, first = self.word_bounds()
+        last = np.full(len(self), -1, np.int64)
+        filled = first[1:] > first[:-1]
+        last[filled] = ends[first[1:][filled] - 1]
+        open_end = last != self.offsets[1:]
+        ends = np.insert(ends, first[1:][open_end], self.offsets[1:][open_end])
+        return np.r_[0, ends[:-1]][:len(ends)], ends, first + np.r_[0, np.cumsum(open_end)]
+
     def words(self, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """(hashes, first): the hash of every word, and each text's first word number."""
         begin, end, first = self.word_bounds()
