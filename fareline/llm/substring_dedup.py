@@ -132,8 +132,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 13) -> DataFram
 
     windows = keep(own.join(_spans(seeded.filter("varied")), "doc_id")
                    .mapInArrow(_windows(length), f"window long, doc_id {kind}, start int"))
-    first = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .filter("first < last").select("window", "first"))
+    first = keep(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                 .filter("first < last").select("window", "first"))
     extended = windows.join(first, "window").filter("doc_id > first").select("doc_id", "start", F.lit(1).alias("count"))
 
     matches = keep(_spans(seeded.filter("NOT varied").select("doc_id", "start", "count").union(extended)))
