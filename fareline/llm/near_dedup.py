@@ -185,7 +185,7 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
     classes = keep(filled.groupBy("shingle_set", "n_shingles").agg(F.min_by("registers", "doc_id").alias("registers"), F.min("doc_id").alias("doc_id")))
 
     bands = classes.select("doc_id", "registers").mapInArrow(_bands, "band long, doc_id long")
-    buckets = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last").select("band", "b")
+    buckets = keep(bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last").select("band", "b"))
     met = bands.join(buckets, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     sketch = classes.select("doc_id", "n_shingles", "registers")
     related = keep(met.join(sketch.withColumnRenamed("doc_id", "a"), "a")
