@@ -49,7 +49,8 @@ def trip_pickup_hour(pickup: str = PICKUP) -> Column:
 def trip_duration(pickup: str = PICKUP, dropoff: str = DROPOFF) -> Column:
     """Elapsed whole minutes from pickup to dropoff, truncated toward zero.
 
-    ``timestampdiff`` counts elapsed microseconds, not minute boundaries crossed, so
-    80 seconds give 1 and -80 seconds give -1.  A NULL dropoff gives NULL.
+    The wall-clock times are subtracted as they stand, so the session's time zone and its
+    clock changes play no part.  80 seconds give 1 and -80 seconds give -1.  A NULL
+    dropoff gives NULL.
     """
-    return F.timestamp_diff("MINUTE", F.col(pickup), F.col(dropoff))
+    return F.expr(f"CAST(CAST(`{dropoff}` - `{pickup}` AS INTERVAL MINUTE) AS BIGINT)")

@@ -4,7 +4,8 @@ A run's score for a row starts at node 0 of every tree, goes to the left child w
 the split feature is ``<= threshold`` and to the right child otherwise, including
 when the value is NULL (or NaN), and sums ``tree_weight`` times the reached leaf's
 prediction.  Features are matched to ``split.feature_index`` by name through the
-registered version's ``feature_names``.
+registered version's ``feature_names``.  A run that was trained on imputed values stores
+them with its splits (``missing_value``); a NULL then goes where that value goes.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ class Tree:
     tree_id: int
     weight: float
     nodes: dict[int, tuple]  # node_id -> (left, right, feature_index, threshold, prediction, raw_count)
+    null_left: set[int] = field(default_factory=set)  # nodes whose imputed value goes left
 
     def is_leaf(self, node_id: int) -> bool:
         return self.nodes[node_id][0] < 0
@@ -40,6 +42,9 @@ class TreeEnsemble:
             t = by_tree.setdefault(r["tree_id"], Tree(r["tree_id"], float(r["tree_weight"]), {}))
             t.nodes[r["node_id"]] = (r["left_child"], r["right_child"], r["feature_index"],
                                      r["threshold"], float(r["prediction"]), float(r["raw_count"]))
+            imputed = r["missing_value"] if "missing_value" in r else None
+            if imputed is not None and r["threshold"] is not None and imputed <= r["threshold"]:
+                t.null_left.add(r["node_id"])
         trees = [by_tree[k] for k in sorted(by_tree)]
         for t in trees:
             if 0 not in t.nodes:
@@ -54,7 +59,7 @@ class TreeEnsemble:
     # ---- NumPy traversal, used inside Arrow batches on the executors ---------------------
 
     def compiled(self) -> list[tuple]:
-        """Per tree: weight and flat arrays (left, right, feature, threshold, value, is_leaf, root)."""
+        """Per tree: weight and flat arrays (left, right, feature, threshold, null_left, value, is_leaf, root)."""
         out = []
         for tree in self.trees:
             ids = sorted(tree.nodes)
@@ -72,7 +77,8 @@ class TreeEnsemble:
             thr = np.array([nd[3] if nd[0] >= 0 and nd[2] is not None and nd[3] is not None else np.nan
                             for nd in node], dtype=np.float64)
             val = np.array([nd[4] for nd in node], dtype=np.float64)
-            out.append((tree.weight, left, right, feat, thr, val, leaf, pos[0]))
+            null_left = np.array([n in tree.null_left for n in ids])
+            out.append((tree.weight, left, right, feat, thr, null_left, val, leaf, pos[0]))
         return out
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -107,9 +113,10 @@ class TreeEnsemble:
                     ratio = child_count / count if count > 0 else 0.0
                     lo, hi, null_ok, z = path.get(feature, (-np.inf, np.inf, True, 1.0))
                     if goes_left:
-                        hi, null_ok = min(hi, threshold), False
+                        hi = min(hi, threshold)
                     else:
                         lo = max(lo, threshold)
+                    null_ok = null_ok and goes_left == (node_id in tree.null_left)
                     new_path = dict(path)
                     new_path[feature] = (lo, hi, null_ok, z * ratio)
                     stack.append((child, new_path))
@@ -137,7 +144,7 @@ class LeafPaths:
     feature: np.ndarray   # [L, D] feature index per path slot (padding: any, with z = 1)
     lo: np.ndarray        # [L, D] value must be > lo ...
     hi: np.ndarray        # [L, D] ... and <= hi
-    null_ok: np.ndarray   # [L, D] a NULL follows the path (all splits on it go right)
+    null_ok: np.ndarray   # [L, D] a NULL follows the path
     z: np.ndarray         # [L, D] share of training rows following the path at this feature
     n_features: int
 
@@ -190,20 +197,21 @@ class LeafPaths:
 def predict_compiled(trees: list[tuple], x: np.ndarray, staged: bool = False) -> np.ndarray:
     """Walk every row down every tree at once: one vectorised step per tree level.
 
-    A row goes left when ``x <= threshold``; NaN (a NULL) compares false and goes
-    right.  Trees are summed in order, so the result does not depend on batching.
+    A row goes left when ``x <= threshold``; NaN (a NULL) goes right, or left where the
+    run's imputed value does.  Trees are summed in order, so the result does not depend on batching.
     """
     x = np.asarray(x, dtype=np.float64)
     n = x.shape[0]
     rows = np.arange(n)
     total = np.zeros(n)
     stages = np.empty((n, len(trees))) if staged else None
-    for k, (weight, left, right, feat, thr, val, leaf, root) in enumerate(trees):
+    for k, (weight, left, right, feat, thr, null_left, val, leaf, root) in enumerate(trees):
         node = np.full(n, root)
         active = ~leaf[node]
         while active.any():
             idx = node[active]
-            go_left = x[rows[active], feat[idx]] <= thr[idx]
+            value = x[rows[active], feat[idx]]
+            go_left = (value <= thr[idx]) | (np.isnan(value) & null_left[idx])
             node[active] = np.where(go_left, left[idx], right[idx])
             active = ~leaf[node]
         total = total + weight * val[node]

@@ -7,6 +7,8 @@ the eight features; NULL keys and contradicted keys go to a quarantine table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,9 @@ TRIP_FEATURE_COLUMNS = [KEY, *FEATURES, LABEL]
 NULL_KEY = "null_key"
 CONFLICTING_KEY = "conflicting_key"
 
+# Names the increment that a quarantined row came with, where increments are merged.
+INCREMENT = "increment_id"
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField(KEY, T.StringType()),
     T.StructField("dropoff_zip", T.IntegerType()),
@@ -234,14 +239,8 @@ def write_quarantine(features: DataFrame, quarantine_table: str) -> None:
     overwrite_table(quarantine_rows(features, classify_keys(features)), quarantine_table)
 
 
-def _same_row(left: str, right: str, columns: list[str]):
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
-
-
-def merge_feature_increment(increment: DataFrame, table: str, quarantine_table: str) -> DataFrame:
+def merge_feature_increment(increment: DataFrame, table: str, quarantine_table: str,
+                            increment_id: str | None = None) -> DataFrame:
     """Upsert the ``trip_features`` rows of an increment into the feature table by key.
 
     A new key whose rows agree is inserted.  A stored key whose increment rows equal
@@ -249,8 +248,13 @@ def merge_feature_increment(increment: DataFrame, table: str, quarantine_table:
     stored or new, leaves the table and its rows go to the quarantine; a key already
     quarantined stays out.  The new snapshot is checkpointed to the shared folder
     before it replaces the table, so the table is never read and overwritten by the
-    same job.  Merging the same increment again changes neither table.
+    same job.
+
+    ``increment_id`` names the increment: merging it again under the same id, after a stop at
+    any point or after it was complete, gives the tables of a single merge.  Without an id
+    each call is a new increment, so its rejected rows are quarantined again.
     """
+    increment_id = increment_id or uuid.uuid4().hex
     spark = increment.sparkSession
     if not table_exists(spark, table):
         write_feature_snapshot(spark.createDataFrame([], _feature_table_schema()), table)
@@ -261,6 +265,8 @@ def merge_feature_increment(increment: DataFrame, table: str, quarantine_table:
     spark.catalog.refreshTable(quarantine_table)
     current = read_feature_table(spark, table)
     quarantine = spark.table(quarantine_table)
+    if INCREMENT not in quarantine.columns:
+        quarantine = quarantine.withColumn(INCREMENT, F.lit(None).cast("string"))
     blocked = quarantine.where(F.col("reason") == CONFLICTING_KEY).select(KEY).distinct() \
         .withColumn("_blocked", F.lit(True))
     stored = current.select(KEY, F.struct(*FEATURES).alias("_stored"))
@@ -274,27 +280,25 @@ def merge_feature_increment(increment: DataFrame, table: str, quarantine_table:
                        .when(F.col("_stored").eqNullSafe(F.col("_lo")), F.lit("same"))
                        .otherwise(F.lit("conflict"))))
     inc = inc.checkpoint()
-    dropped = inc.where(F.col("_status") == "conflict").select(KEY)
+    # A blocked key is still stored if an earlier try stopped before it replaced the table.
+    dropped = inc.where(F.col("_status").isin("conflict", "blocked")).select(KEY)
     inserts = inc.where(F.col("_status") == "insert").select(
         KEY, *[F.col(f"_lo.{c}").alias(c) for c in FEATURES])
     snapshot = current.join(dropped, KEY, "left_anti").unionByName(inserts).checkpoint()
 
     cols = [c.name for c in QUARANTINE_SCHEMA.fields if c.name != "reason"]
-    rejected_keys = inc.where(F.col("_status").isin("conflict", "blocked")).select(KEY)
     new_rejects = (increment.where(F.col(KEY).isNull()).select(*cols, F.lit(NULL_KEY).alias("reason"))
-                   .unionByName(increment.join(rejected_keys, KEY, "left_semi")
+                   .unionByName(increment.join(dropped, KEY, "left_semi")
                                 .select(*cols, F.lit(CONFLICTING_KEY).alias("reason")))
                    .unionByName(current.join(dropped, KEY, "left_semi")
                                 .select(*FEATURE_TABLE_COLUMNS,
                                         F.lit(None).cast("double").alias(LABEL),
                                         F.lit(CONFLICTING_KEY).alias("reason"))))
-    columns = [c.name for c in QUARANTINE_SCHEMA.fields]
-    fresh = new_rejects.alias("n").join(quarantine.alias("q"), _same_row("n", "q", columns), "left_anti")
-    quarantine_next = quarantine.unionByName(fresh.select(*columns)).checkpoint()
 
-    # The quarantine is written first: if the job stops between the two writes, a
-    # replay of the increment finds the contradicted keys blocked and keeps them out.
-    overwrite_table(quarantine_next, quarantine_table)
+    # The quarantine is replaced first and as a whole: rows under this id say that it is done.
+    if quarantine.where(F.col(INCREMENT) == increment_id).isEmpty():
+        overwrite_table(quarantine.unionByName(new_rejects.withColumn(INCREMENT, F.lit(increment_id))).checkpoint(),
+                        quarantine_table)
     write_feature_snapshot(snapshot, table)
     return read_feature_table(spark, table)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +35,14 @@ def resolve_model_alias(versions: DataFrame, tree_nodes: DataFrame) -> DataFrame
                     F.coalesce("__saved", F.lit(False)).alias("loadable")))
 
 
-def saved_model_check(versions: DataFrame, tree_nodes: DataFrame, max_levels: int = 64) -> DataFrame:
+def saved_model_check(versions: DataFrame, tree_nodes: DataFrame) -> DataFrame:
     """Per registered run: trees, nodes, depth and whether the saved ensemble is well formed.
 
     Valid means: the run has trees; each tree has node 0; every child id exists in
     its tree; leaves have both children -1 and no split; inner nodes have a split
     whose feature index is inside the run's feature list; children's ``raw_count``
-    sums to the parent's.  Depth is found level by level from the roots with joins on
-    (run, tree, node); each level is a join over the node table.
+    sums to the parent's; no path returns to a node.  Depth, the most edges from a root to a
+    leaf, is found level by level from the roots; each level is a join over the node table.
     """
     runs = versions.groupBy("run_id").agg(F.max(F.size("feature_names")).alias("__n_features"))
     nodes = tree_nodes.join(runs.select("run_id"), "run_id", "left_semi")
@@ -67,33 +68,37 @@ def saved_model_check(versions: DataFrame, tree_nodes: DataFrame, max_levels: in
     per_run = per_tree.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("trees"), F.sum("__nodes").alias("nodes"),
         F.bool_and(F.col("__nodes_ok") & (F.col("__has_root") == 1)).alias("__ok"))
-    depth = _max_depth(nodes, max_levels)
+    depth = _max_depth(nodes)
     return (runs.select("run_id").join(per_run, "run_id", "left").join(depth, "run_id", "left")
             .select("run_id", F.coalesce("trees", F.lit(0)).cast("bigint").alias("trees"),
                     F.coalesce("nodes", F.lit(0)).cast("bigint").alias("nodes"),
                     F.col("max_depth").cast("int").alias("max_depth"),
-                    F.coalesce(F.col("__ok") & F.col("trees").isNotNull(), F.lit(False)).alias("valid")))
-
-
-def _max_depth(nodes: DataFrame, max_levels: int) -> DataFrame:
-    """Most edges from a root to a leaf, per run, by expanding the trees level by level."""
-    edges = nodes.select("run_id", "tree_id", F.col("node_id").alias("__parent"),
-                         F.explode(F.array("left_child", "right_child")).alias("node_id")) \
-        .where(F.col("node_id") >= 0).checkpoint()
-    level = nodes.where(F.col("node_id") == 0).select("run_id", "tree_id", "node_id").checkpoint()
-    reached = []
-    for d in range(max_levels + 1):
-        reached.append(level.select("run_id", F.lit(d).alias("depth")).distinct())
-        level = (level.join(edges.withColumnRenamed("node_id", "__child"),
-                            (level.run_id == edges.run_id) & (level.tree_id == edges.tree_id)
-                            & (level.node_id == F.col("__parent")))
-                 .select(level.run_id, level.tree_id, F.col("__child").alias("node_id"))).checkpoint()
-        if level.isEmpty():
-            break
-    out = reached[0]
-    for r in reached[1:]:
-        out = out.unionByName(r)
-    return out.groupBy("run_id").agg(F.max("depth").alias("max_depth"))
+                    F.coalesce(F.col("__ok") & ~F.coalesce("__cyclic", F.lit(False)), F.lit(False)).alias("valid")))
+
+
+def _max_depth(nodes: DataFrame) -> DataFrame:
+    """Per run: edges from a root to its farthest leaf, and whether some path never ends.
+
+    Trees are expanded level by level until no node is left.  A path with more nodes than
+    its tree has been to one of them twice; such a tree is marked and not followed further.
+    """
+    tree = ["run_id", "tree_id"]
+    known = nodes.select(*tree, "node_id", ((F.col("left_child") < 0) & (F.col("right_child") < 0)).alias("leaf"))
+    edges = nodes.select(*tree, "node_id", F.explode(F.array("left_child", "right_child")).alias("child")).where("child >= 0")
+    sizes = nodes.groupBy(*tree).agg(F.count(F.lit(1)).alias("size"))
+    level = known.where("node_id = 0").join(sizes, tree).checkpoint()
+    depth, found = 0, []
+    while not level.isEmpty():
+        over = F.col("size") <= depth
+        found.append(level.groupBy("run_id").agg(F.max(F.when(F.col("leaf") & ~over, depth)).alias("depth"), F.bool_or(over).alias("cyclic")))
+        level = (level.where(~over).drop("leaf").join(edges, [*tree, "node_id"])
+                 .select(*tree, F.col("child").alias("node_id"), "size").distinct()
+                 .join(known, [*tree, "node_id"]).checkpoint())
+        depth += 1
+    if not found:
+        return nodes.select("run_id", F.lit(None).cast("int").alias("max_depth"), F.lit(False).alias("__cyclic")).limit(0)
+    return (functools.reduce(DataFrame.unionByName, found).groupBy("run_id")
+            .agg(F.max("depth").alias("max_depth"), F.bool_or("cyclic").alias("__cyclic")))
 
 
 def assign_model_aliases(versions: DataFrame) -> DataFrame:
@@ -120,16 +125,18 @@ def apply_model_aliases(versions: DataFrame, decisions: DataFrame,
                         now: dt.datetime | None = None) -> DataFrame:
     """The registry after the alias rule: the challenger alias moved to the newest
     version, and for a first version a registered copy that carries champion.
+    Models without a decision keep their aliases.
 
     The copy is a new row (source ``models:/<name>/<version>``) added before the
     champion alias is placed on it.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     d = decisions.select("model_name", "challenger_version", "champion_version", "copy_created")
-    base = versions.join(d, "model_name", "left")
+    base = versions.join(d.withColumn("decided", F.lit(True)), "model_name", "left")
     drop_challenger = F.array_remove("aliases", CHALLENGER)
     aliases = F.when(F.col("version") == F.col("challenger_version"),
                      F.array_union(drop_challenger, F.array(F.lit(CHALLENGER)))).otherwise(drop_challenger)
+    aliases = F.when(F.col("decided"), aliases).otherwise(F.col("aliases"))
     aliases = F.when(F.col("copy_created"), F.array_remove(aliases, CHAMPION)).otherwise(aliases)
     moved = base.withColumn("aliases", aliases).select(*versions.columns)
     copies = (base.where(F.col("copy_created") & (F.col("version") == F.col("challenger_version")))

@@ -92,10 +92,10 @@ class EnsemblePredictor:
     """A user-style predictor: ``predict`` takes feature rows in model order, returns scores."""
 
     def __init__(self, ensemble: TreeEnsemble):
-        self.ensemble = ensemble
+        self.trees = ensemble.compiled()
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
-        return self.ensemble.predict(rows.to_numpy(dtype=np.float64, na_value=np.nan))
+        return predict_compiled(self.trees, rows.to_numpy(dtype=np.float64, na_value=np.nan))
 
 
 def custom_predict(df: DataFrame, predictor, feature_names, key: str = KEY,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import attribution as attr
 from fareline.operators import diagnostics as diag
-from fareline.operators import explain, metrics
+from fareline.operators import deliveries, explain, metrics
 from fareline.operators import features as feat
 from fareline.operators import prediction_log as plog
 from fareline.operators import registry_ops, sampling, scoring, training
@@ -281,7 +281,7 @@ def global_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_redundancy(spark: SparkSession, folder: str) -> DataFrame:
     wf = _wf(spark, folder, "feature_redundancy")
-    return explain.feature_redundancy(wf.stacked, wf.test_rows, wf.feature_names(), "fare_amount")
+    return explain.feature_redundancy(wf.stacked, wf.train_rows, wf.feature_names(), "fare_amount")
 
 
 def attribution_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,3 +376,19 @@ def stream_prediction_log_stats(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_prediction_log_stats(spark, wf.path("fare_batch_predictions"),
                                                f"{wf.root}/log_stats_partials", f"{wf.root}/checkpoints/log_stats")
 
+
+
+def repair_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the log's working copy with one that names the alias each run really held."""
+    wf = _wf(spark, folder, "repair_prediction_log")
+    overwrite_table(plog.repaired_log(wf.prediction_log, wf.versions), wf.table("fare_batch_predictions"))
+    return spark.table(wf.table("fare_batch_predictions"))
+
+
+def score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    wf = _wf(spark, folder, "score_drift")
+    return plog.score_drift(wf.prediction_log, wf.test_rows, feat.FEATURES)
+
+
+def settle_trip_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.settle_trip_deliveries(spark.read.parquet(f"{folder}/trip_deliveries.parquet"))

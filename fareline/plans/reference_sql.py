@@ -356,6 +356,28 @@ SELECT r.run_id, coalesce(p.trees, 0) AS trees, coalesce(p.nodes, 0) AS nodes,
        CAST(d.max_depth AS INTEGER) AS max_depth, coalesce(p.ok, false) AS valid
 FROM runs r LEFT JOIN per_run p USING (run_id) LEFT JOIN depth d USING (run_id)"""
 
+SETTLE_TRIP_DELIVERIES_SQL = """
+WITH v AS (SELECT DISTINCT * FROM trip_deliveries),
+current AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY delivered_at DESC) = 1),
+counts AS (SELECT trip_id, count(DISTINCT delivered_at) AS deliveries FROM v GROUP BY 1),
+kinds AS (SELECT trip_id, count(*) AS versions FROM (SELECT DISTINCT * EXCLUDE (delivered_at) FROM v) GROUP BY 1)
+SELECT trip_id, tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount, pickup_zip, dropoff_zip, deliveries, versions,
+    count(*) OVER (PARTITION BY tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount, pickup_zip, dropoff_zip) - 1
+        AS look_alikes
+FROM current JOIN counts USING (trip_id) JOIN kinds USING (trip_id)
+"""
+
+REPAIR_PREDICTION_LOG_SQL = """
+WITH held AS (
+    SELECT model_name, run_id, CASE WHEN bool_or(list_contains(aliases, 'champion')) THEN 'champion' ELSE 'challenger' END AS alias
+    FROM model_versions WHERE list_has_any(aliases, ['champion', 'challenger']) GROUP BY 1, 2)
+SELECT p.* REPLACE (
+    CASE WHEN h.alias IS NULL THEN model_uri ELSE 'models:/' || h.model_name || '@' || h.alias END AS model_uri,
+    coalesce(model_alias, h.alias) AS model_alias)
+FROM fare_batch_predictions p LEFT JOIN held h ON p.model_alias IS NULL AND p.model_run_id = h.run_id
+    AND starts_with(p.model_uri, 'models:/' || h.model_name || '@')
+"""
+
 _REFERENCE = {
     "scan_trips": "SELECT * FROM trips",
     "surrogate_key": f"SELECT *, {TRIP_KEY_SQL} AS trip_sk FROM trips",
@@ -375,6 +397,8 @@ FROM trips""",
     "read_feature_table": FEATURE_TABLE_SQL,
     "incremental_feature_merge": FEATURE_TABLE_SQL,
     "stream_trip_features": FEATURE_TABLE_SQL,
+    "settle_trip_deliveries": SETTLE_TRIP_DELIVERIES_SQL,
+    "repair_prediction_log": REPAIR_PREDICTION_LOG_SQL,
     "training_set": TRAINING_SET_SQL,
     "training_set_coverage": TRAINING_SET_COVERAGE_SQL,
     "trip_key_collisions": TRIP_KEY_COLLISIONS_SQL,

@@ -10,6 +10,7 @@ once per workflow and persisted where a later step reads it again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,24 +21,29 @@ from fareline.operators import features as feat
 from fareline.operators import sampling
 from fareline.operators.ensemble import TreeEnsemble
 from fareline.operators.scoring import batch_predict
-from fareline.session import new_database, new_run_folder
+from fareline.session import new_database, new_run_folder, shared_root
 from fareline.sources import registry
-from fareline.sources.tables import overwrite_table
+from fareline.sources.tables import overwrite_table, table_exists
 from fareline.sources.trips import scan_trips
 
+log = logging.getLogger(__name__)
+
 # The weekly scoring slot: Monday 08:37:44 in New York (12:37:44 UTC in April 2026).
 EXAMPLE_SCORING_TIME = dt.datetime(2026, 4, 6, 12, 37, 44, tzinfo=dt.timezone.utc)
 
 
 class Workflow:
     def __init__(self, spark: SparkSession, folder: str, label: str = "run", seed: str = "42",
-                 fraction: float = 0.2, model_name: str = registry.DEFAULT_MODEL):
+                 fraction: float = 0.2, model_name: str = registry.DEFAULT_MODEL, database: str | None = None):
+        """``database`` names a lasting database, in which each job finds the registry, trees
+        and prediction log that earlier ones left; without it every workflow has a fresh one."""
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.label = label
         self.seed = seed
         self.fraction = fraction
         self.model_name = model_name
+        self.database = database
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -45,15 +51,24 @@ class Workflow:
     @cached_property
     def root(self) -> str:
         """This workflow's folder below the shared checkpoint folder."""
+        if self.database:
+            return f"{shared_root(self.spark)}/fareline/{self.database}"
         return new_run_folder(self.spark, self.label)
 
     @cached_property
     def db(self) -> str:
+        if self.database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
+            return self.database
         return new_database(self.spark, self.label, self.root)
 
     def table(self, name: str) -> str:
         return f"{self.db}.{name}"
 
+    def _lasts(self, name: str) -> bool:
+        """Whether an earlier job left this table in the lasting database."""
+        return self.database is not None and table_exists(self.spark, self.table(name))
+
     # ---- inputs -------------------------------------------------------------------------
 
     @cached_property
@@ -62,10 +77,14 @@ class Workflow:
 
     @cached_property
     def versions(self) -> DataFrame:
+        if self._lasts("model_versions"):
+            return self.spark.table(self.table("model_versions"))
         return registry.read_model_versions(self.spark, self.path("model_versions"))
 
     @cached_property
     def tree_nodes(self) -> DataFrame:
+        if self._lasts("tree_nodes"):
+            return self.spark.table(self.table("tree_nodes"))
         return registry.read_tree_nodes(self.spark, self.path("tree_nodes"))
 
     @cached_property
@@ -98,6 +117,10 @@ class Workflow:
     def test_rows(self) -> DataFrame:
         return self.split.where(F.col("split") == sampling.TEST)
 
+    @cached_property
+    def train_rows(self) -> DataFrame:
+        return self.split.where(F.col("split") == sampling.TRAIN)
+
     # ---- models ---------------------------------------------------------------------------
 
     def version(self, alias: str) -> registry.ModelVersion | None:
@@ -120,6 +143,8 @@ class Workflow:
             v = self.version(alias)
             if v is not None and registry.run_has_trees(self.tree_nodes, v.run_id):
                 out[alias] = v
+            elif v is not None:
+                log.warning("%s (run %s) has no saved trees and is left out", v.uri, v.run_id)
         return out
 
     def score_holdout(self, run_id: str | None = None, staged: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ CHAMPION = "champion"
 CHALLENGER = "challenger"
 DEFAULT_MODEL = "ml_dev.fare_models.taxi_fare_regressor"
 
-# Largest ensemble collected to build its scoring expression: 2,000 trees of depth 9.
+# Largest ensemble collected by default to compile its trees: 2,000 trees of depth 9.
 MAX_ENSEMBLE_NODES = 2_000_000
 
 
@@ -98,16 +98,17 @@ def choose_scoring_version(versions: DataFrame, tree_nodes: DataFrame, model_nam
     raise ModelNotFound(f"{model_name} has none of the aliases {', '.join(order)}")
 
 
-def collect_run_nodes(tree_nodes: DataFrame, run_id: str) -> list:
-    """The nodes of one run, with their number checked before they reach the Spark driver."""
+def collect_run_nodes(tree_nodes: DataFrame, run_id: str, max_nodes: int = MAX_ENSEMBLE_NODES) -> list:
+    """The nodes of one run; more than ``max_nodes`` raise before they reach the Spark driver."""
+    imputed = [c for c in tree_nodes.columns if c == "missing_value"]
     rows = (tree_nodes.where(F.col("run_id") == run_id)
             .select("tree_id", "node_id", "tree_weight", "prediction", "raw_count",
                     "left_child", "right_child",
                     F.col("split.feature_index").alias("feature_index"),
-                    F.col("split.threshold").alias("threshold"))
-            .limit(MAX_ENSEMBLE_NODES + 1).collect())
-    if len(rows) > MAX_ENSEMBLE_NODES:
-        raise ValueError(f"run {run_id} has more than {MAX_ENSEMBLE_NODES} nodes")
+                    F.col("split.threshold").alias("threshold"), *imputed)
+            .limit(max_nodes + 1).collect())
+    if len(rows) > max_nodes:
+        raise ValueError(f"run {run_id} has more than {max_nodes} nodes")
     if not rows:
         raise ModelNotFound(f"run {run_id} has no saved trees")
     return rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,17 +13,49 @@ class SchemaConflict(ValueError):
     """A column exists on both sides of an append with different types."""
 
 
+_NEXT = "__next_"
+
+
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    """Whether the table exists, after finishing a replacement that stopped half-way."""
+    if spark.catalog.tableExists(name):
+        return True
+    waiting = _new_versions(spark, name)
+    if waiting:
+        # Only a complete new version is in the catalog, and the old one was dropped for it.
+        spark.sql(f"ALTER TABLE {waiting[0]} RENAME TO {name}")
+    return bool(waiting)
+
+
+def _new_versions(spark: SparkSession, name: str) -> list[str]:
+    """Complete new versions of a table that have not taken its name yet."""
+    database, _, table = name.rpartition(".")
+    if database and not spark.catalog.databaseExists(database):
+        return []
+    found = spark.sql(f"SHOW TABLES{f' IN {database}' if database else ''} LIKE '{table.lower()}{_NEXT}*'").collect()
+    return [f"{database}.{r['tableName']}" if database else r["tableName"] for r in found]
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
-    """Replace a table's content (and schema) with ``df``."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    """Replace a table's content (and schema) with ``df``.
+
+    The new version is written beside the old one and takes its name when complete, so
+    a failed write leaves the old table as it was.  A stop between dropping the old table and
+    renaming the new one is made good by the next ``table_exists``.
+    """
+    spark = df.sparkSession
+    new = f"{name}{_NEXT}{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").saveAsTable(new)
+    for version in _new_versions(spark, name):
+        if version.lower() != new.lower():
+            spark.sql(f"DROP TABLE {version}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    spark.catalog.refreshTable(name)
 
 
 def with_key_guard(df: DataFrame, keys: list[str]) -> DataFrame:

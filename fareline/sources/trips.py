@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,12 +34,21 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def check_trip_files(spark: SparkSession, path: str) -> None:
+    """Raise unless every file's columns have the declared types."""
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        raise SchemaMismatch(f"trips at {path}: files differ in their column types") from error
+    check_schema(found, TRIPS_SCHEMA, f"trips at {path}")
+
+
 def scan_trips(spark: SparkSession, path: str) -> DataFrame:
     """Every stored trip row, repeats and dirty values kept, in the declared schema.
 
-    The stored types are checked against ``TRIPS_SCHEMA`` first, from the Parquet
-    footers only, so a file with, say, a ``BIGINT`` ZIP or a zoned timestamp fails
+    The stored types of all files are checked against ``TRIPS_SCHEMA`` first, from the
+    Parquet footers only, so a file with, say, a ``BIGINT`` ZIP or a zoned timestamp fails
     instead of being silently widened or shifted.  Both times stay ``TIMESTAMP_NTZ``.
     """
-    check_schema(spark.read.parquet(path).schema, TRIPS_SCHEMA, f"trips at {path}")
+    check_trip_files(spark, path)
     return spark.read.schema(TRIPS_SCHEMA).parquet(path)

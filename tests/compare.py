@@ -8,7 +8,7 @@ import math
 import duckdb
 import numpy as np
 
-TABLES = ["trips", "model_versions", "tree_nodes", "fare_batch_predictions"]
+TABLES = ["trips", "model_versions", "tree_nodes", "fare_batch_predictions", "trip_deliveries"]
 
 
 def duck(folder: str):

@@ -60,8 +60,8 @@ def test_merge_inserts_blocks_conflicts_and_is_idempotent(spark):
     db = new_database(spark, "test_merge")
     table, quarantine = f"{db}.features", f"{db}.quarantine"
     feat.write_feature_table(_features(spark, first), table, quarantine)
-    merged = feat.merge_feature_increment(_features(spark, later), table, quarantine).collect()
-    again = feat.merge_feature_increment(_features(spark, later), table, quarantine).collect()
+    merged = feat.merge_feature_increment(_features(spark, later), table, quarantine, "later").collect()
+    again = feat.merge_feature_increment(_features(spark, later), table, quarantine, "later").collect()
     everything = feat.write_feature_table(_features(spark, first + later), f"{db}.all", f"{db}.all_q").collect()
     assert sorted(merged) == sorted(again) == sorted(everything)
     assert len(merged) == 1
@@ -90,3 +90,39 @@ def test_append_grows_schema_and_fills_nulls(spark):
     assert [tuple(r) for r in rows] == [(1, None), (2, 5), (3, None)]
     with pytest.raises(SchemaConflict):
         append_by_name(spark, spark.createDataFrame([("x",)], "id string"), name)
+
+
+@pytest.mark.parametrize("stop_at", ["quarantine", "features"])
+def test_merge_stopped_at_either_write_is_completed_by_a_replay(spark, monkeypatch, stop_at):
+    first = [(T0, T0 + dt.timedelta(minutes=5), 1.0, 9.0, 10001, 10002)]
+    later = [(T0, T0 + dt.timedelta(minutes=6), 1.0, 9.0, 10001, 10002), (T0, None, None, None, None, 1),
+             (T0 + dt.timedelta(days=1), None, 2.0, 9.0, 10001, 10002)]
+    results = []
+    for stopped in (False, True):
+        db = new_database(spark, "test_stop")
+        table, quarantine = f"{db}.features", f"{db}.quarantine"
+        feat.write_feature_table(_features(spark, first), table, quarantine)
+        if stopped:
+            write = feat.overwrite_table
+
+            def failing(df, name):
+                if name.endswith(stop_at):
+                    raise RuntimeError("stopped")
+                write(df, name)
+
+            monkeypatch.setattr(feat, "overwrite_table", failing)
+            with pytest.raises(RuntimeError):
+                feat.merge_feature_increment(_features(spark, later), table, quarantine, "later")
+            monkeypatch.undo()
+        merged = feat.merge_feature_increment(_features(spark, later), table, quarantine, "later")
+        results.append((sorted(merged.collect()), sorted(spark.table(quarantine).collect(), key=repr)))
+    assert results[0] == results[1]
+    assert len(results[0][0]) == 1 and len(results[0][1]) == 3
+
+
+def test_equal_rejected_rows_of_two_increments_both_count(spark):
+    db = new_database(spark, "test_repeats")
+    row = [(T0, None, None, None, None, 1)]
+    for name in ("one", "two"):
+        feat.merge_feature_increment(_features(spark, row), f"{db}.features", f"{db}.quarantine", name)
+    assert spark.table(f"{db}.quarantine").count() == 2
