@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.tables import map_arrow
 from fareline.llm.text_arrays import Texts, slices
 
 DIMENSIONS = 1024
@@ -100,7 +101,7 @@ def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     Only the prototypes, one vector per language, reach the driver; more than MAX_LANGUAGES
     labels raise an error.
     """
-    bundles = (labelled.select("text", "lang").dropna().mapInArrow(_learn, "lang string, bundle array<double>")
+    bundles = (labelled.select("text", "lang").dropna().transform(map_arrow, _learn, "lang string, bundle array<double>")
                .select("lang", F.posexplode("bundle").alias("place", "value"))
                .groupBy("lang", "place").agg(F.sum("value").alias("value"))
                .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "value")))["value"].alias("bundle")))
@@ -144,7 +145,7 @@ def identify_languages(documents: DataFrame, prototypes: dict[str, np.ndarray])
 
     documents = documents.drop("lang_pred", "score")
     schema = documents.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return documents.mapInArrow(predict, schema)
+    return documents.transform(map_arrow, predict, schema)
 
 
 def held_out(doc_id: Column) -> Column:

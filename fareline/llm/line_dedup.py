@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.tables import keep, left_join
+from fareline.llm.tables import keep, left_join, map_arrow
 from fareline.llm.text_arrays import Texts, slices, span_hashes
 
 
@@ -81,11 +81,11 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10) -> DataFr
     columns = [c for c in documents.columns if c not in ("n_lines", "n_dropped", "lines")]
     documents = documents.select(*columns, *(F.col("lines").alias("_lines") for c in documents.columns if c == "lines"))
     own = documents.select("doc_id", "text")
-    exploded = own.mapInArrow(_explode, own.select("doc_id", F.lit(0).cast("long").alias("line")).schema)
+    exploded = own.transform(map_arrow, _explode, own.select("doc_id", F.lit(0).cast("long").alias("line")).schema)
     # As a table of its own it can be broadcast if small, and joined with a very frequent line split up if not.
     frequent = keep(exploded.groupBy("line").count().filter(F.col("count") >= min_documents).select("line"))
     dropped = exploded.join(frequent, "line").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     joined = left_join(documents, dropped, "doc_id")
     schema = joined.drop("lines").withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
-    result = joined.mapInArrow(_reassemble, schema)
+    result = joined.transform(map_arrow, _reassemble, schema)
     return result.withColumnRenamed("_lines", "lines")

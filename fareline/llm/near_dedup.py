@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.components import components
-from fareline.llm.tables import keep, left_join
+from fareline.llm.tables import keep, left_join, map_arrow
 from fareline.llm.text_arrays import mix, slices, span_hashes, window_hashes
 
 BANDS, BAND_ROWS, MANTISSA_BITS = 45, 5, 10
@@ -179,24 +179,25 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
     chance of about 2e-8, closer ones more rarely.
     """
     own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = keep(own.mapInArrow(_sketch(words_each), "doc_id long, n_shingles long, shingle_set long, registers binary"))
+    sketches = keep(own.transform(map_arrow, _sketch(words_each), "doc_id long, n_shingles long, shingle_set long, registers binary"))
     filled = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     # Documents with equal sets are one from here on: the first of them.
     classes = keep(filled.groupBy("shingle_set", "n_shingles").agg(F.min_by("registers", "doc_id").alias("registers"), F.min("doc_id").alias("doc_id")))
 
-    bands = classes.select("doc_id", "registers").mapInArrow(_bands, "band long, doc_id long")
+    bands = classes.select("doc_id", "registers").transform(map_arrow, _bands, "band long, doc_id long")
     buckets = keep(bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last").select("band", "b"))
     met = bands.join(buckets, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     sketch = classes.select("doc_id", "n_shingles", "registers")
     related = keep(met.join(sketch.withColumnRenamed("doc_id", "a"), "a")
                    .join(sketch.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_n_shingles"), F.col("registers").alias("b_registers")), "b")
-                   .mapInArrow(_related, "a long, b long"))
+                   .transform(map_arrow, _related, "a long, b long"))
 
     clusters = keep(components(related).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster"))
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
     members = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     tasks = max(1, clusters.count() // TASK_DOCUMENTS)
-    links = (own.join(members, "doc_id").mapInArrow(
+    links = (own.join(members, "doc_id").transform(
+        map_arrow,
         _sets(words_each), "doc_id long, cluster long, block long, low long, high long, shingles binary")
         .groupBy(F.when(F.col("low") == F.col("high"), F.pmod(F.xxhash64("cluster", "low"), F.lit(tasks)))
                  .otherwise(F.xxhash64("cluster", "low", "high")).alias("task"))

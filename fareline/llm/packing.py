@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from fareline.llm.tables import keep
+from fareline.llm.tables import keep, map_arrow
 from fareline.llm.text_arrays import Texts, slices, span_hashes
 
 GROUPS = 48
@@ -193,7 +193,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024, e
     A null or empty text is the end id alone; repeated rows are packed each; other columns are
     not read; an empty table gives an empty result.
     """
-    pieces = keep(documents.select("doc_id", "text").mapInArrow(_cut(tokenizer, capacity, end_id), PIECE))
+    pieces = keep(documents.select("doc_id", "text").transform(map_arrow, _cut(tokenizer, capacity, end_id), PIECE))
     by_part = pieces.groupBy("length", "part").count()
     before = by_part.select("length", "part", (F.sum("count").over(
         Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("before"))
@@ -222,5 +222,6 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024, e
             columns = {name: batch[name] for name in ("doc_id", "piece", "start", "length", "ids_crc32")}
             yield pa.RecordBatch.from_pydict(columns | {"sequence_id": pa.array(sequence_id), "offset": pa.array(offset)})
 
-    return pieces.join(before, ["length", "part"]).mapInArrow(
+    return pieces.join(before, ["length", "part"]).transform(
+        map_arrow,
         place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

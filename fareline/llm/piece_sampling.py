@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from fareline.llm.tables import map_arrow
 from fareline.llm.text_arrays import _BYTE_CODES, BLANK, Texts, mix, slices, span_hashes
 
 SPACE = "▁"
@@ -276,7 +277,7 @@ def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int
 
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("row_key"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return keyed.mapInArrow(run, f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double")
+    return keyed.transform(map_arrow, run, f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double")
 
 
 def decode_pieces(samples: DataFrame, model: str) -> DataFrame:
@@ -289,4 +290,4 @@ def decode_pieces(samples: DataFrame, model: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict({**{n: batch[n] for n in batch.schema.names}, "text": pa.array(spelled, pa.string())})
 
     samples = samples.drop("text")
-    return samples.mapInArrow(run, samples.withColumn("text", F.lit("")).schema)
+    return samples.transform(map_arrow, run, samples.withColumn("text", F.lit("")).schema)

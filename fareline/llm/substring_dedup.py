@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.tables import keep, left_join
+from fareline.llm.tables import keep, left_join, map_arrow
 from fareline.llm.text_arrays import lowest_in_window, slices, span_hashes, window_hashes
 
 ANCHOR_WORDS = 5
@@ -123,7 +123,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 13) -> DataFram
     documents = documents.select(*columns, *(F.col("spans").alias("_spans") for c in documents.columns if c == "spans"))
     own = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     kind = own.schema["doc_id"].dataType.simpleString()
-    runs = own.mapInArrow(_runs(length), f"anchor long, run long, doc_id {kind}, start int, count int")
+    runs = own.transform(map_arrow, _runs(length), f"anchor long, run long, doc_id {kind}, start int, count int")
 
     seeds = keep(runs.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
                                             F.min("run").alias("low"), F.max("run").alias("high"))
@@ -131,7 +131,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 13) -> DataFram
     seeded = keep(runs.join(seeds, "anchor").filter("varied OR doc_id > first").select("doc_id", "start", "count", "varied"))
 
     windows = keep(own.join(_spans(seeded.filter("varied")), "doc_id")
-                   .mapInArrow(_windows(length), f"window long, doc_id {kind}, start int"))
+                   .transform(map_arrow, _windows(length), f"window long, doc_id {kind}, start int"))
     first = keep(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                  .filter("first < last").select("window", "first"))
     extended = windows.join(first, "window").filter("doc_id > first").select("doc_id", "start", F.lit(1).alias("count"))
@@ -139,4 +139,4 @@ def remove_repeated_passages(documents: DataFrame, length: int = 13) -> DataFram
     matches = keep(_spans(seeded.filter("NOT varied").select("doc_id", "start", "count").union(extended)))
     joined = left_join(documents, matches, "doc_id")
     schema = joined.drop("spans").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return joined.mapInArrow(_cut(length), schema).withColumnRenamed("_spans", "spans")
+    return joined.transform(map_arrow, _cut(length), schema).withColumnRenamed("_spans", "spans")

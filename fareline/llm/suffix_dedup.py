@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fareline.llm.tables import keep
+from fareline.llm.tables import keep, map_arrow
 from fareline.llm.text_arrays import lowest_in_window, slices, window_hashes
 
 SELECTOR_WORDS = 8
@@ -110,11 +110,12 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     head = length // 2
     own = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     kind = own.schema["doc_id"].dataType.simpleString()
-    suffixes = own.mapInArrow(_suffixes(head, length - head + 1), f"head long, doc_id {kind}, start int")
+    suffixes = own.transform(map_arrow, _suffixes(head, length - head + 1), f"head long, doc_id {kind}, start int")
     shared = keep(suffixes.groupBy("head").agg(F.count("*").alias("n")).filter("n > 1"))
     placed = keep(suffixes.join(shared, "head").groupBy("doc_id").agg(F.collect_set(F.struct("head", "n", "start")).alias("suffixes")))
     sorted_by = ("ahead", "behind", "doc_id", "start")
-    contexts = own.join(placed, "doc_id").mapInArrow(
+    contexts = own.join(placed, "doc_id").transform(
+        map_arrow,
         _contexts(head, length), f"head long, n long, doc_id {kind}, start int, ahead binary, behind binary")
 
     # A very frequent passage is sorted in several parts, each of thousands of its places.
@@ -126,7 +127,7 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
                   .select("doc_id", "start", "ahead", "behind", F.explode("others").alias("o")).filter("o IS NOT NULL")
                   .select("doc_id", "start", "ahead", "behind", F.col("o.doc_id").alias("other_id"), F.col("o.start").alias("other_start"),
                           F.col("o.ahead").alias("other_ahead"), F.col("o.behind").alias("other_behind")))
-    matches = neighbours.mapInArrow(_extend(head, length), f"doc_id {kind}, start int, n_words int, other_id {kind}, other_start int")
+    matches = neighbours.transform(map_arrow, _extend(head, length), f"doc_id {kind}, start int, n_words int, other_id {kind}, other_start int")
 
     by_place = Window.partitionBy("doc_id").orderBy("start", F.desc("n_words"), "other_id", "other_start")
     reached = F.max(F.col("start") + F.col("n_words")).over(by_place.rowsBetween(Window.unboundedPreceding, -1))

@@ -5,19 +5,31 @@ from __future__ import annotations
 import gc
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fareline.session import ship_package
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; a temporary one only for a session that names none."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fareline-"))
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="fareline-"))
     return context.getCheckpointDir()
 
 
+def map_arrow(table: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """table.mapInArrow, with this package made importable on the executors first."""
+    shared_folder(table.sparkSession)
+    ship_package(table.sparkSession)
+    return table.mapInArrow(function, schema)
+
+
 def keep(table: DataFrame) -> DataFrame:
     """Write a table to the shared folder and read it back: lost executors then cost no rerun.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fareline.llm.tables import keep
+from fareline.llm.tables import keep, map_arrow
 
 BLOCK_ROWS = 256
 SHARD_ROWS = 4096
@@ -102,8 +102,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     sizes = F.transform("terms", lambda x: F.abs(x))
     shards = keep(vectors.withColumn("lead", F.array_position(sizes, F.array_max(sizes)))
                   .repartitionByRange("lead", "vec_id").sortWithinPartitions("lead", "vec_id")
-                  .select("vec_id", "terms").mapInArrow(_pack(SHARD_ROWS), PACK))
-    asked = keep(queries.mapInArrow(_pack(SHARD_ROWS), PACK))
+                  .select("vec_id", "terms").transform(map_arrow, _pack(SHARD_ROWS), PACK))
+    asked = keep(queries.transform(map_arrow, _pack(SHARD_ROWS), PACK))
 
     # Every shard meets every pack of queries once, in the task of that pair.
     def dealt(table: DataFrame, own: str, own_slots: int, other: str, other_slots: int) -> DataFrame:
