@@ -26,7 +26,7 @@ from fareline.llm.text_arrays import _BYTE_CODES, BLANK, Texts, mix, slices, spa
 
 SPACE = "▁"
 FULL = (1 << 32) - 1
-MAX_STATES = 2_000_000
+MAX_STATES = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,7 +53,7 @@ class PieceLattice:
             self.texts[i] = bytes([b])
         self.log_p = -np.log(np.arange(size) + 1.0)
         by_size: dict[int, list[tuple[int, int]]] = {}
-        single = set()
+        self.longest = np.zeros(1 << 16, np.uint8)  # longest piece by its first two bytes
         for i in range(size):
             if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i):
                 continue
@@ -63,18 +63,25 @@ class PieceLattice:
                 self.texts[i] = data.tobytes()
                 key = span_hashes(_BYTE_CODES[data], np.array([0]), np.array([len(data)]))[0]
                 by_size.setdefault(len(data), []).append((int(key), i))
-                if len(text) == 1:
-                    single.add(text)
+                if len(data) > 1:
+                    pair = int(data[0]) << 8 | int(data[1])
+                    self.longest[pair] = max(self.longest[pair], len(data))
         self.vocabulary = {n: tuple(np.array(c, t) for c, t in zip(zip(*sorted(own), strict=True), (np.uint64, np.int32), strict=True))
                            for n, own in sorted(by_size.items())}
-        self.single = single
         self.size_of = np.array([len(t) for t in self.texts], np.int64)
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.first_edge = np.zeros(1, np.int64)
-        self.limits, self.pieces = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        # Filled from the front; the arrays double when they are full.
+        self.n_states = self.n_edges = 0
+        self.first_edge, self.limits, self.pieces = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
+
+    def _make_room(self, states: int, edges: int) -> None:
+        if self.n_states + states + 1 > len(self.first_edge):
+            self.first_edge = np.resize(self.first_edge, 2 * (self.n_states + states + 1))
+        if self.n_edges + edges > len(self.limits):
+            self.limits, self.pieces = (np.resize(x, 2 * (self.n_edges + edges)) for x in (self.limits, self.pieces))
 
     def _add(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Append the lattices of words given back to back; returns their first states."""
@@ -83,19 +90,21 @@ class PieceLattice:
         codes = _BYTE_CODES[data]
         at = np.arange(len(data))
         starts, pieces = [], []
+        spelled = np.ones(len(data), bool)  # bytes of characters without a piece of their own
+        char_size = np.select([data < 0x80, data < 0xC0, data < 0xE0, data < 0xF0], [1, 0, 2, 3], 4)
+        room = np.minimum(end_of - at, np.r_[self.longest[data[:-1].astype(np.int64) << 8 | data[1:]], np.uint8(1)][:len(data)])
+        here = at
         for n, (keys, ids) in self.vocabulary.items():
-            here = at[at + n <= end_of]
+            here = here[room[here] >= n] if n > 1 else at
             hashes = span_hashes(codes, here, here + n)
             place = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
             hit = keys[place] == hashes
             starts.append(here[hit])
             pieces.append(ids[place[hit]])
-        heads = np.flatnonzero((data & 0xC0) != 0x80)
-        plain = np.zeros(len(data), bool)
-        plain[np.concatenate([s for s, p in zip(starts, pieces, strict=True)] or [at[:0]])] = True
-        text = data.tobytes().decode()
-        alone = np.fromiter((c in self.single for c in text), bool, len(text))
-        spelled = np.flatnonzero(~np.repeat(alone, np.diff(np.r_[heads, len(data)])))
+            whole = starts[-1][char_size[starts[-1]] == n]
+            for k in range(min(n, 4)):
+                spelled[whole + k] = False
+        spelled = np.flatnonzero(spelled)
         start, piece = np.concatenate([*starts, spelled]), np.concatenate([*pieces, self.byte_ids[data[spelled]]])
 
         # Probability of everything behind each place, from the words' ends backwards.
@@ -127,16 +136,18 @@ class PieceLattice:
         sums -= np.repeat(sums[opens] - share[opens], np.diff(np.r_[opens, len(start)]))
         limits = np.minimum(np.round(sums * FULL).astype(np.int64), FULL)
         limits[np.r_[opens[1:], len(start)][:len(opens)] - 1] = FULL
-        base = len(self.first_edge) - 1
-        self.first_edge = np.r_[self.first_edge, self.first_edge[-1] + np.cumsum(edges)]
-        self.limits, self.pieces = np.r_[self.limits, limits], np.r_[self.pieces, piece]
+        self._make_room(len(edges), len(start))
+        base, new = self.n_states, slice(self.n_edges, self.n_edges + len(start))
+        self.first_edge[base + 1:base + 1 + len(edges)] = self.n_edges + np.cumsum(edges)
+        self.limits[new], self.pieces[new] = limits, piece
+        self.n_states, self.n_edges = base + len(edges), new.stop
         return base + ends - sizes + np.arange(len(sizes))
 
     def states(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """(first state of each word's lattice, first word number of each text)."""
         starts, ends, first = texts.chunk_bounds()
         keys, where, which = np.unique(span_hashes(texts.codes(False), starts, ends), return_index=True, return_inverse=True)
-        if len(self.first_edge) > MAX_STATES:
+        if self.n_states > MAX_STATES:
             self._forget()
         places = np.array([self.known.get(k, -1) for k in keys.tolist()], np.int64)
         new = np.flatnonzero(places < 0)
@@ -150,22 +161,23 @@ class PieceLattice:
     def walk(self, states: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Random paths from the states to their words' ends: (edges, states left, first edge per path)."""
         alive = np.flatnonzero(self.first_edge[states + 1] > self.first_edge[states])
-        state, steps, taken = states[alive], np.zeros(len(states), np.int64), []
+        state, steps, taken, step = states[alive], np.zeros(len(states), np.int64), [], 0
         while len(alive):
-            draw = (mix(keys[alive] + steps[alive].astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.int64)
+            draw = np.minimum((mix(keys[alive] + np.uint64(step * int(_STEP) & (1 << 64) - 1)) >> np.uint64(32)).astype(np.int64), FULL - 1)
             edge = self.first_edge[state]
-            short = np.flatnonzero(self.limits[edge] <= np.minimum(draw, FULL - 1))
+            short = np.flatnonzero(self.limits[edge] <= draw)
             while len(short):
                 edge[short] += 1
-                short = short[self.limits[edge[short]] <= np.minimum(draw[short], FULL - 1)]
-            taken.append((alive, steps[alive].copy(), edge, state))
-            steps[alive] += 1
+                short = short[self.limits[edge[short]] <= draw[short]]
+            taken.append((alive, edge, state))
+            step += 1
+            steps[alive] = step
             state = state + self.size_of[self.pieces[edge]]
             going = self.first_edge[state + 1] > self.first_edge[state]
             alive, state = alive[going], state[going]
         first = np.r_[0, np.cumsum(steps)]
         edges, left = np.zeros(first[-1], np.int64), np.zeros(first[-1], np.int64)
-        for path, step, edge, state in taken:
+        for step, (path, edge, state) in enumerate(taken):
             edges[first[path] + step], left[first[path] + step] = edge, state
         return edges, left, first
 

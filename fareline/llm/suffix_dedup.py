@@ -20,7 +20,7 @@ from fareline.llm.tables import keep, map_arrow
 from fareline.llm.text_arrays import lowest_in_window, slices, window_hashes
 
 SELECTOR_WORDS = 8
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4_000
 
 
 def _suffixes(head: int, reach: int):
