@@ -26,7 +26,7 @@ from fareline.llm.text_arrays import _BYTE_CODES, BLANK, Texts, mix, slices, spa
 
 SPACE = "▁"
 FULL = (1 << 32) - 1
-MAX_STATES = 4_000_000
+MAX_STATES = 6_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -187,38 +187,40 @@ class PieceLattice:
         return self.limits[edges] - before
 
 
-def _under(location: np.ndarray, bound: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """A Gumbel value at each location, given that it is below the bound."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(np.isneginf(location), -np.inf, -np.logaddexp(-bound, np.log(-np.log(_uniform(keys))) - location))
+def _depth(location: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How deep a Gumbel value at each location lies: under any bound b it is -logaddexp(-b, depth).
+
+    The least depth is the highest value, so only that one needs the bound worked in.
+    """
+    return np.log(-np.log(_uniform(keys))) - location
 
 
 def _sample_text(lattice: PieceLattice, words: np.ndarray, key: np.uint64, k: int, path: tuple[np.ndarray, np.ndarray, np.ndarray]
                  ) -> Iterator[tuple[np.ndarray, float, float]]:
     """Up to k different paths of one text as (pieces, log probability, log inclusion score)."""
 
-    def regions(edges: np.ndarray, states: np.ndarray, bound: float, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability up to each edge, and the highest value among the branches not taken there."""
+    def regions(edges: np.ndarray, states: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability up to each edge, and the depth of the best of the branches not taken there."""
         width = lattice.widths(edges, states)
         total = np.r_[0.0, np.cumsum(np.log(width / FULL))]
         with np.errstate(divide="ignore"):
             rest = total[:-1] + np.log((FULL - width) / FULL)
         keys = key + np.uint64(number << 40) + np.arange(1, len(edges) + 1, dtype=np.uint64) * _STEP
-        return total, _under(rest, np.float64(bound), keys ^ np.uint64(0x5555))
+        return total, _depth(rest, keys ^ np.uint64(0x5555))
 
     value = float(-np.log(-np.log(_uniform(np.array([key]))[0])))
     edges, states, word = path
-    total, best = regions(edges, states, value, 0)
-    found = [(edges, states, word, total, best)]
+    total, depth = regions(edges, states, 0)
+    found = [(edges, states, word, total, depth, value)]
     taken: dict[tuple[int, int], list[int]] = {}
     for number in range(1, k + 1):
-        tops = [f[4].max(initial=-np.inf) for f in found]
+        tops = [-np.logaddexp(-bound, depth.min(initial=np.inf)) for *_, depth, bound in found]
         source = int(np.argmax(tops))
         value = float(tops[source])
         if number == k or np.isneginf(value):
             break
-        edges, states, word, total, best = found[source]
-        at = int(best.argmax())
+        edges, states, word, total, depth, bound = found[source]
+        at = int(depth.argmin())
         gone = taken.setdefault((source, at), [int(edges[at])])
         state = int(states[at])
         choices = np.arange(lattice.first_edge[state], lattice.first_edge[state + 1])
@@ -227,17 +229,20 @@ def _sample_text(lattice: PieceLattice, words: np.ndarray, key: np.uint64, k: in
         pick = int(np.searchsorted(np.cumsum(width), _uniform(np.array([own]))[0] * width.sum(), side="right"))
         gone.append(int(choices[pick]))
         left = width.sum() - width[pick]
-        best[at] = _under(np.array([total[at] + np.log(left / FULL)]) if left > 0 else np.array([-np.inf]), np.float64(value), own[None] ^ np.uint64(0x3333))[0]
+        # What is left there lies under the new value; its depth is restated for the path's own bound.
+        rest = _depth(total[at] + np.log(left / FULL), np.array([own ^ np.uint64(0x3333)]))[0] if left > 0 else np.inf
+        with np.errstate(divide="ignore"):
+            depth[at] = np.logaddexp(-value + np.log1p(-np.exp(min(value - bound, 0.0))), rest)
         # Walk on from the branch to the word's end, then through the words behind it.
         onward = np.r_[state + lattice.size_of[lattice.pieces[choices[pick]]], words[word[at] + 1:]]
         more, more_states, first = lattice.walk(onward, own + np.arange(1, len(onward) + 1, dtype=np.uint64) * (_STEP << np.uint64(1)))
         new = np.r_[edges[:at], choices[pick], more]
         new_states = np.r_[states[:at], state, more_states]
         new_word = np.r_[word[:at + 1], np.repeat(np.arange(word[at], word[at] + len(onward)), np.diff(first))]
-        new_total, new_best = regions(new, new_states, value, number)
-        new_best[:at + 1] = -np.inf
-        found.append((new, new_states, new_word, new_total, new_best))
-    for edges, _, _, total, _ in found:
+        new_total, new_depth = regions(new, new_states, number)
+        new_depth[:at + 1] = np.inf
+        found.append((new, new_states, new_word, new_total, new_depth, value))
+    for edges, _, _, total, *_ in found:
         # The chance to lie above the best value left out; far below it, that chance is the ratio itself.
         x = float(total[-1]) - value
         yield lattice.pieces[edges], float(total[-1]), x if x < -30 else float(np.log(-np.expm1(-np.exp(min(x, 700.0)))))
@@ -264,7 +269,7 @@ def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int
         lattice = _lattice(model)
         for batch in batches:
             row_keys = batch["row_key"].to_numpy().view(np.uint64)
-            for texts in slices(batch["text"], 1 << 19):
+            for texts in slices(batch["text"]):
                 spaced = Texts(texts.first, np.insert(texts.data, texts.offsets[:-1], 32), texts.offsets + np.arange(len(texts) + 1))
                 words, first = lattice.states(spaced)
                 own = mix(row_keys[texts.first:texts.first + len(texts)] + np.uint64(seed))
