@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.components import components
-from fareline.llm.tables import keep, left_join, map_arrow
+from fareline.llm.tables import keep, left_join, likely_in, map_arrow
 from fareline.llm.text_arrays import mix, slices, span_hashes, window_hashes
 
 BANDS, BAND_ROWS, MANTISSA_BITS = 45, 5, 10
@@ -196,7 +196,7 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
     members = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     tasks = max(1, clusters.count() // TASK_DOCUMENTS)
-    links = (own.join(members, "doc_id").transform(
+    links = (likely_in(own, clusters, "doc_id").join(members, "doc_id").transform(
         map_arrow,
         _sets(words_each), "doc_id long, cluster long, block long, low long, high long, shingles binary")
         .groupBy(F.when(F.col("low") == F.col("high"), F.pmod(F.xxhash64("cluster", "low"), F.lit(tasks)))
