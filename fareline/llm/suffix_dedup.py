@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fareline.llm.tables import keep, map_arrow
+from fareline.llm.tables import keep, likely_in, map_arrow
 from fareline.llm.text_arrays import lowest_in_window, slices, window_hashes
 
 SELECTOR_WORDS = 8
@@ -114,7 +114,7 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     shared = keep(suffixes.groupBy("head").agg(F.count("*").alias("n")).filter("n > 1"))
     placed = keep(suffixes.join(shared, "head").groupBy("doc_id").agg(F.collect_set(F.struct("head", "n", "start")).alias("suffixes")))
     sorted_by = ("ahead", "behind", "doc_id", "start")
-    contexts = own.join(placed, "doc_id").transform(
+    contexts = likely_in(own, placed, "doc_id").join(placed, "doc_id").transform(
         map_arrow,
         _contexts(head, length), f"head long, n long, doc_id {kind}, start int, ahead binary, behind binary")
 
