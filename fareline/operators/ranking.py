@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MAX_BROADCAST_GROUPS = 100_000
+
 
 @dataclass
 class Ranked:
@@ -65,19 +67,23 @@ def global_rank(df: DataFrame, order_by: list[Column], rank_col: str = "rank",
 
 def rank_within_groups(df: DataFrame, groups: list[str], order_by: list[Column],
                        rank_col: str = "rank", size_col: str | None = None,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, spread_ties: bool = False) -> DataFrame:
     """Number rows 1..n within each group, the groups being of any size.
 
     The global rank over (groups, order) minus the group's first global rank.  The
-    per-group first rank is a small aggregate (one row per group).
+    per-group first ranks (one row per group) are broadcast up to ``MAX_BROADCAST_GROUPS``
+    groups, so that a few large groups are not shuffled to a few tasks; with more groups
+    the join is left to Spark.  ``spread_ties`` is that of ``global_rank``.
     """
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
-    ranked = global_rank(df, keys, "__global", partitions).rows
+    ranked = global_rank(df, keys, "__global", partitions, spread_ties).rows
     agg = [F.min("__global").alias("__first")]
     if size_col:
         agg.append(F.count(F.lit(1)).alias(size_col))
-    starts = ranked.groupBy(*groups).agg(*agg).alias("__s")
-    rows = ranked.alias("__r")
+    starts = ranked.groupBy(*groups).agg(*agg).checkpoint()
+    if starts.count() <= MAX_BROADCAST_GROUPS:
+        starts = F.broadcast(starts)
+    starts, rows = starts.alias("__s"), ranked.alias("__r")
     joined = rows.join(starts, [F.col(f"__r.{g}").eqNullSafe(F.col(f"__s.{g}")) for g in groups])
     out_cols = [F.col(f"__r.{c}").alias(c) for c in df.columns]
     extra = [(F.col("__r.__global") - F.col("__s.__first") + 1).alias(rank_col)]

@@ -263,12 +263,9 @@ def dependence(spark: SparkSession, folder: str) -> DataFrame:
     return explain.dependence(_wf(spark, folder, "dependence").stacked)
 
 
-def _interaction(wf: Workflow) -> DataFrame:
-    return explain.interaction(wf.stacked, wf.feature_names())
-
-
 def interaction(spark: SparkSession, folder: str) -> DataFrame:
-    return _interaction(_wf(spark, folder, "interaction"))
+    wf = _wf(spark, folder, "interaction")
+    return explain.interaction(wf.stacked, wf.explained_features())
 
 
 def waterfall(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +286,8 @@ def attribution_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_zoom(spark: SparkSession, folder: str) -> DataFrame:
-    return explain.feature_zoom(_interaction(_wf(spark, folder, "feature_zoom")), "trip_distance")
+    wf = _wf(spark, folder, "feature_zoom")
+    return explain.feature_zoom(explain.interaction(wf.stacked, wf.explained_features(), ["trip_distance"]), "trip_distance")
 
 
 # ---- jobs ---------------------------------------------------------------------------------------

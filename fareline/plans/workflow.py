@@ -172,3 +172,7 @@ class Workflow:
     def feature_names(self) -> list[str]:
         v = self.version(registry.CHAMPION) or self.version(registry.CHALLENGER)
         return list(v.feature_names) if v else list(feat.FEATURES)
+
+    def explained_features(self) -> list[str]:
+        """Features of the stacked models, each once; a model has no values for those it lacks."""
+        return list(dict.fromkeys(f for v in self.saved_versions().values() for f in v.feature_names))

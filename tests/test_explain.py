@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from fareline.operators import explain
@@ -57,3 +58,45 @@ def test_zoom_keeps_rows_inside_the_bounds(spark):
     inter = explain.interaction(stacked(spark), ["x0", "x1"])
     rows = explain.feature_zoom(inter, "x0", x_lo=2.0).collect()
     assert [r.row_id for r in rows] == ["b"]
+
+
+def test_interaction_finds_the_partner_with_the_highest_correlation_by_blocks(spark):
+    rng = np.random.default_rng(3)
+    names, n = ["a", "b", "c", "d"], 130
+    values = {f: [None if rng.random() < 0.1 else float(v) for v in rng.integers(0, 12, n)] for f in names}
+    shaps = {f: rng.normal(size=n) for f in names}
+    shaps["a"] = np.array([3.0 * (v or 0.0) for v in values["c"]]) + rng.normal(size=n)
+    rows = [("m", f"r{i:03d}", f, values[f][i], float(shaps[f][i]), 0.0) for f in names for i in range(n)]
+
+    def best(f):
+        order = sorted(range(n), key=lambda i: (values[f][i] is None, values[f][i] or 0.0, i))
+        scores = {}
+        for g in (g for g in names if g != f):
+            scores[g] = 0.0
+            for start in range(0, n, n // 10):
+                block = [i for i in order[start:start + n // 10] if values[g][i] is not None]
+                x, y = np.array([values[g][i] for i in block]), shaps[f][block]
+                if len(block) > 1 and x.std() > 0 and y.std() > 0:
+                    scores[g] += abs(np.corrcoef(x, y)[0, 1])
+        return min(scores, key=lambda g: (-scores[g], g))
+
+    got = explain.interaction(spark.createDataFrame(rows, STACK_SCHEMA), names).collect()
+    assert len(got) == len(rows)
+    assert best("a") == "c"
+    assert {(r.feature, r.interaction_feature) for r in got} == {(f, best(f)) for f in names}
+    assert all(r.interaction_value == values[r.interaction_feature][int(r.row_id[1:])] for r in got)
+
+
+def test_dependence_keeps_the_chosen_features(spark):
+    rows = explain.dependence(stacked(spark), ["x1"]).collect()
+    assert sorted((r.row_id, r.feature_value, r.shap_value) for r in rows) == [("a", 15.0, 1.6), ("b", 5.0, -0.3)]
+
+
+def test_redundancy_groups_features_that_say_the_same_about_the_label(spark):
+    data = spark.createDataFrame([(float(i % 20), 2.0 * (i % 20), float(i // 20), float((i % 20) ** 2 + i // 20))
+                                  for i in range(400)], "x0 double, x1 double, x2 double, y double")
+    rows = [("m", "a", f, 1.0, s, 0.0) for f, s in (("x0", 3.0), ("x1", 2.0), ("x2", 1.0))]
+    got = {r.feature: r for r in explain.feature_redundancy(
+        spark.createDataFrame(rows, STACK_SCHEMA), data, ["x0", "x1", "x2"], "y").collect()}
+    assert got["x0"].cluster == got["x1"].cluster != got["x2"].cluster
+    assert got["x0"].nearest_feature == "x1" and got["x0"].distance == pytest.approx(0.0, abs=1e-9)
