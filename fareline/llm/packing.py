@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from fareline.llm.tables import keep, map_arrow
-from fareline.llm.text_arrays import Texts, slices, span_hashes
+from fareline.llm.text_arrays import BLANK, Texts, slices, span_hashes
 
 GROUPS = 48
 MAX_CACHED = 400_000
@@ -43,12 +44,29 @@ class ChunkEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        # A byte-level vocabulary writes every byte as one character.
+        self.size_of = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int64)
 
+    def _encode_chunks(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, ends): ids of chunks given back to back, and where those of each chunk end.
+
+        Chunks are encoded in long runs, which is much faster than one by one.  A run goes on only
+        where a word is followed by a blank, as in a text; a byte beyond ASCII may end a blank.
+        """
+        inner = np.unique(ends[(ends > 0) & (ends < len(data))])
+        before = data[inner - 1]
+        cuts = inner[(before >= 0x80) | BLANK[before] | ~BLANK[data[inner]]]
+        raw = data.tobytes()
+        runs = [raw[a:b].decode() for a, b in pairwise([0, *cuts.tolist(), len(raw)])]
+        encoded = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.int64)
+        return ids, np.searchsorted(np.cumsum(self.size_of[ids]), ends, side="right")
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """(ids, first): ids of all texts, and where those of each text begin."""
         starts, ends, first = texts.chunk_bounds()
@@ -58,13 +76,12 @@ class ChunkEncoder:
         places = np.array([self.known.get(h, -1) for h in hashes.tolist()], np.int64)
         new = np.flatnonzero(places < 0)
         if len(new):
-            data = texts.data.tobytes()
-            chunks = [data[a:b].decode() for a, b in zip(starts[where[new]], ends[where[new]], strict=True)]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+            begin, size = starts[where[new]], (ends - starts)[where[new]]
+            chunk_ends = np.cumsum(size)
+            ids, id_ends = self._encode_chunks(texts.data[np.repeat(begin - chunk_ends + size, size) + np.arange(chunk_ends[-1])], chunk_ends)
             places[new] = np.arange(len(new)) + len(self.starts) - 1
             self.known.update(zip(hashes[new].tolist(), places[new].tolist(), strict=True))
-            self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(e) for e in encoded])]
-            self.ids = np.r_[self.ids, np.concatenate([np.array(e, np.int64) for e in encoded])]
+            self.starts, self.ids = np.r_[self.starts, self.starts[-1] + id_ends], np.r_[self.ids, ids]
         places = places[which]
         begin, size = self.starts[places], self.starts[places + 1] - self.starts[places]
         total = np.r_[0, np.cumsum(size)]
