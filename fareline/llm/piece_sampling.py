@@ -26,7 +26,7 @@ from fareline.llm.text_arrays import _BYTE_CODES, BLANK, Texts, mix, slices, spa
 
 SPACE = "▁"
 FULL = (1 << 32) - 1
-MAX_STATES = 6_000_000
+MAX_STATES = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,7 +75,7 @@ class PieceLattice:
         self.known: dict[int, int] = {}
         # Filled from the front; the arrays double when they are full.
         self.n_states = self.n_edges = 0
-        self.first_edge, self.limits, self.pieces = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
+        self.first_edge, self.limits, self.pieces = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int32)
 
     def _make_room(self, states: int, edges: int) -> None:
         if self.n_states + states + 1 > len(self.first_edge):
