@@ -36,8 +36,11 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more of them hold."""
-    return _as_before(drop_frequent_lines(docs), docs)
+    """Documents without the lines that ten or more different texts hold.
+
+    Exact copies count once: one of them is to stay, and it needs its lines.
+    """
+    return _as_before(drop_frequent_lines(docs, copies_once=True), docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -70,9 +70,12 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(columns)
 
 
-def drop_frequent_lines(documents: DataFrame, min_documents: int = 10) -> DataFrame:
+def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, copies_once: bool = False) -> DataFrame:
     """Every document without the lines that at least ``min_documents`` documents hold.
 
+    With ``copies_once``, documents with exactly the same text count as one, so that a text
+    does not lose its lines only because it has many copies.
+
     Returns all columns, ``text`` replaced, with ``n_lines`` (before dropping) and
     ``n_dropped``, which replace input columns of those names.  Blank lines always stay.  A
     null text stays null and counts as one blank line.  Rows that share a doc_id are one
@@ -82,8 +85,12 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10) -> DataFr
     documents = documents.select(*columns, *(F.col("lines").alias("_lines") for c in documents.columns if c == "lines"))
     own = documents.select("doc_id", "text")
     exploded = own.transform(map_arrow, _explode, own.select("doc_id", F.lit(0).cast("long").alias("line")).schema)
+    held = exploded
+    if copies_once:
+        held = (documents.select(F.xxhash64("text").alias("doc_id"), "text")
+                .transform(map_arrow, _explode, "doc_id long, line long").distinct())
     # As a table of its own it can be broadcast if small, and joined with a very frequent line split up if not.
-    frequent = keep(exploded.groupBy("line").count().filter(F.col("count") >= min_documents).select("line"))
+    frequent = keep(held.groupBy("line").count().filter(F.col("count") >= min_documents).select("line"))
     dropped = exploded.join(frequent, "line").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     joined = left_join(documents, dropped, "doc_id")
     schema = joined.drop("lines").withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema

@@ -32,3 +32,14 @@ def test_stages(spark, tmp_path):
     assert set(single) == set(range(16)) - {13}
     assert passage in whole[14] and passage not in whole[15] and len(whole[15].split()) == 90
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(single)
+
+
+def test_one_of_many_exact_copies_stays_whole(spark, tmp_path):
+    # Invented words.
+    pick = random.Random(8)
+    copied = "\n".join(" ".join("".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(12)) for _ in range(4))
+    rows = [(i, copied, "en") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.keep(stage(spark, docs, str(tmp_path)))
+    assert [r.text for r in docs.collect()] == [copied]
