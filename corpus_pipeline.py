@@ -29,8 +29,14 @@ def _as_before(documents: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a text or a letter go."""
-    found = identify_languages(docs.select("doc_id", "text"), learn_prototypes(docs))
+    """Documents whose language can be told; those without a text or a letter go.
+
+    Where no document has a label to learn from, all with a letter stay.
+    """
+    prototypes = learn_prototypes(docs)
+    if not prototypes:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs.select("doc_id", "text"), prototypes)
     kept = found.filter(F.col("lang_pred") != UNKNOWN).select("doc_id", F.lit(True).alias("_known")).distinct()
     return left_join(docs, kept, "doc_id").filter("_known").select(*docs.columns)
 

@@ -43,3 +43,9 @@ def test_one_of_many_exact_copies_stays_whole(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.keep(stage(spark, docs, str(tmp_path)))
     assert [r.text for r in docs.collect()] == [copied]
+
+
+def test_documents_without_any_label_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "\u00e9", None), (3, "12 345", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.with_known_language(spark, docs, str(tmp_path)).collect()} == {1, 2}
