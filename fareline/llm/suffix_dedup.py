@@ -1,9 +1,9 @@
-"""Find long passages that occur more than once, with a sparse suffix array.
+"""Find long passages that occur more than once, from the suffixes that start them.
 
-Suffixes are kept only where a text's content selects them: at the lowest of the eight-word
-hashes among neighbouring positions, so that every passage of `length` words keeps a suffix that has
-half of it ahead.  Kept suffixes are sorted by their words, each is compared with the one
-before and after it, and these matches are extended to the left and right.
+Two suffixes of texts belong to a repeat when their first `length` words are equal, whatever sorts
+between them, so suffixes cut to that length are matched by hash.  Only those that can have a partner are:
+every window of `length` words has a head, the words from the lowest eight-word hash in it on, half as long as the
+window.  Equal windows have equal heads, so windows with a head found at one place only are left out.
 """
 
 from __future__ import annotations
@@ -20,81 +20,32 @@ from fareline.llm.tables import keep, likely_in, map_arrow
 from fareline.llm.text_arrays import lowest_in_window, slices, window_hashes
 
 SELECTOR_WORDS = 8
-GROUP_ROWS = 4_000
 
 
-def _suffixes(head: int, reach: int):
-    """(head, doc_id, start) of the selected suffixes: the hash of their first words and their place."""
+def _suffixes(length: int):
+    """(head, doc_id, start, windows): a head, the first window that has it, and the hashes of all that do."""
+    head = length // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch["text"]):
                 words, first = texts.words()
-                groups = np.zeros(len(words), np.uint64)
-                at, hashes = window_hashes(words, first, SELECTOR_WORDS)
-                groups[at] = hashes
-                whole, _ = window_hashes(words, first, reach + head - 1)
+                whole, windows = window_hashes(words, first, length)
                 if not len(whole):
                     continue
-                kept = np.unique(lowest_in_window(groups, whole, reach))
-                heads = np.zeros(len(words), np.uint64)
-                at, hashes = window_hashes(words, first, head)
-                heads[at] = hashes
-                text = np.searchsorted(first, kept, side="right") - 1
+                groups, heads = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64)
+                for values, size in ((groups, SELECTOR_WORDS), (heads, head)):
+                    at, hashes = window_hashes(words, first, size)
+                    values[at] = hashes
+                chosen = lowest_in_window(groups, whole, length - head + 1)
+                begins = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+                start = whole[begins]
+                text = np.searchsorted(first, start, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(heads[kept].view(np.int64)), batch["doc_id"].take(pa.array(text + texts.first)),
-                     pa.array((kept - first[text]).astype(np.int32))], ["head", "doc_id", "start"])
-
-    return run
-
-
-def _contexts(head: int, length: int):
-    """Add to each suffix the words behind its head and those before it (nearest first), 4 bytes each."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch["text"]):
-                words, first = texts.words()
-                words = (words >> np.uint64(32)).astype(">u4")
-                rows = []
-                for k in range(len(texts)):
-                    own, doc_id = words[first[k]:first[k + 1]], batch["doc_id"][texts.first + k].as_py()
-                    for s in batch["suffixes"][texts.first + k].as_py():
-                        at = s["start"]
-                        rows.append((s["head"], s["n"], doc_id, at, own[at + head:at + length].tobytes(),
-                                     own[max(at - length + head, 0):at][::-1].tobytes()))
-                if rows:
-                    names = ("head", "n", "doc_id", "start", "ahead", "behind")
-                    kinds = (pa.int64(), pa.int64(), batch.schema.field("doc_id").type, pa.int32(), pa.binary(), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
-
-    return run
-
-
-def _agreeing(one: pa.Array, other: pa.Array) -> np.ndarray:
-    """How many leading words each pair of contexts shares."""
-    shared = np.zeros(len(one), np.int32)
-    for k, (a, b) in enumerate(zip(one.to_pylist(), other.to_pylist(), strict=True)):
-        if a and b:
-            n = min(len(a), len(b))
-            if a[:n] == b[:n]:
-                shared[k] = n // 4
-            else:
-                shared[k] = int((np.frombuffer(a[:n], np.uint32) != np.frombuffer(b[:n], np.uint32)).argmax())
-    return shared
-
-
-def _extend(head: int, length: int):
-    """Extend each suffix's match with its neighbour to both sides; keep those of `length` words or more."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            right, left = _agreeing(batch["ahead"], batch["other_ahead"]), _agreeing(batch["behind"], batch["other_behind"])
-            long = pa.array(head + right + left >= length)
-            start = pa.array(batch["start"].to_numpy() - left)
-            other = pa.array(batch["other_start"].to_numpy() - left)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], start, pa.array(head + right + left), batch["other_id"], other],
-                                             ["doc_id", "start", "n_words", "other_id", "other_start"]).filter(long)
+                    [pa.array(heads[chosen[begins]].view(np.int64)), batch["doc_id"].take(pa.array(text + texts.first)),
+                     pa.array((start - first[text]).astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(np.r_[begins, len(whole)].astype(np.int32)), pa.array(windows.view(np.int64)))],
+                    ["head", "doc_id", "start", "windows"])
 
     return run
 
@@ -107,27 +58,20 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     short texts have no passages, rows without a doc_id take no part, repeated rows repeat each
     other, other columns are not read, and an empty table gives an empty result.
     """
-    head = length // 2
     own = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     kind = own.schema["doc_id"].dataType.simpleString()
-    suffixes = own.transform(map_arrow, _suffixes(head, length - head + 1), f"head long, doc_id {kind}, start int")
-    shared = keep(suffixes.groupBy("head").agg(F.count("*").alias("n")).filter("n > 1"))
-    placed = keep(suffixes.join(shared, "head").groupBy("doc_id").agg(F.collect_set(F.struct("head", "n", "start")).alias("suffixes")))
-    sorted_by = ("ahead", "behind", "doc_id", "start")
-    contexts = likely_in(own, placed, "doc_id").join(placed, "doc_id").transform(
-        map_arrow,
-        _contexts(head, length), f"head long, n long, doc_id {kind}, start int, ahead binary, behind binary")
-
-    # A very frequent passage is sorted in several parts, each of thousands of its places.
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("n") / GROUP_ROWS)).alias("part")
-    order = Window.partitionBy("head", "part").orderBy(*sorted_by)
-    here = F.struct("doc_id", "start", "ahead", "behind")
-    neighbours = (contexts.withColumn("part", part)
-                  .withColumn("others", F.array(F.lag(here).over(order), F.lead(here).over(order)))
-                  .select("doc_id", "start", "ahead", "behind", F.explode("others").alias("o")).filter("o IS NOT NULL")
-                  .select("doc_id", "start", "ahead", "behind", F.col("o.doc_id").alias("other_id"), F.col("o.start").alias("other_start"),
-                          F.col("o.ahead").alias("other_ahead"), F.col("o.behind").alias("other_behind")))
-    matches = neighbours.transform(map_arrow, _extend(head, length), f"doc_id {kind}, start int, n_words int, other_id {kind}, other_start int")
+    suffixes = own.transform(map_arrow, _suffixes(length), f"head long, doc_id {kind}, start int, windows array<long>")
+    shared = keep(suffixes.groupBy("head").count().filter("count > 1").select("head"))
+    windows = keep(likely_in(suffixes, shared, "head").select("doc_id", "start", F.posexplode("windows").alias("place", "window"))
+                   .select("window", "doc_id", (F.col("start") + F.col("place")).alias("start")))
+
+    # The first place of a window names the last one as its other place, all others name the first.
+    place = F.struct("doc_id", "start")
+    repeated = keep(windows.groupBy("window").agg(F.count("*").alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
+                    .filter("n > 1").drop("n"))
+    other = F.when(place == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    matches = (windows.join(repeated, "window").select("doc_id", "start", F.lit(length).alias("n_words"), other.alias("other"))
+               .select("doc_id", "start", "n_words", F.col("other.doc_id").alias("other_id"), F.col("other.start").alias("other_start")))
 
     by_place = Window.partitionBy("doc_id").orderBy("start", F.desc("n_words"), "other_id", "other_start")
     reached = F.max(F.col("start") + F.col("n_words")).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
