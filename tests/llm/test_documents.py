@@ -145,21 +145,22 @@ def test_long_repeats(documents, nothing):
     assert suffix_dedup.repeated_passages(nothing).count() == 0
 
 
-def test_long_repeats_around_a_frequent_notice(spark):
-    # Invented words: a 45-word notice in 200 texts; pairs of them also share words before it, behind it or on both sides.
+@pytest.mark.parametrize("holders", [200, 6000])
+def test_long_repeats_around_a_frequent_notice(spark, holders):
+    # Invented words: a 45-word notice in all texts; pairs of them also share words before it, behind it or on both sides.
     pick = random.Random(4)
 
     def prose(n):
         return [f"w{pick.randrange(10 ** 6)}" for _ in range(n)]
 
     notice, texts = prose(45), {}
-    for i in range(0, 200, 2):
+    for i in range(0, holders, 2):
         before, behind = ((10, 0), (0, 10), (4, 4), (0, 0))[i // 2 % 4]
         shared = prose(before) + notice + prose(behind)
         texts |= {k: " ".join(prose(30) + shared + prose(30)) for k in (i, i + 1)}
     rows = suffix_dedup.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 50).collect()
     assert sorted((r.doc_id, r.start, r.n_words) for r in rows) == plain.long_repeats(texts, 50)
-    assert len(rows) == 150 and all(r.other_id == r.doc_id ^ 1 for r in rows)
+    assert len(rows) == holders * 3 // 4 and all(r.other_id == r.doc_id ^ 1 for r in rows)
 
 
 def test_languages_on_held_out_texts(spark, nothing):
