@@ -85,10 +85,8 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, copies_on
     documents = documents.select(*columns, *(F.col("lines").alias("_lines") for c in documents.columns if c == "lines"))
     own = documents.select("doc_id", "text")
     exploded = own.transform(map_arrow, _explode, own.select("doc_id", F.lit(0).cast("long").alias("line")).schema)
-    held = exploded
-    if copies_once:
-        held = (documents.select(F.xxhash64("text").alias("doc_id"), "text")
-                .transform(map_arrow, _explode, "doc_id long, line long").distinct())
+    holders = documents.select(F.xxhash64("text").alias("doc_id"), "text") if copies_once else own
+    held = holders.transform(map_arrow, _explode, holders.select("doc_id", F.lit(0).cast("long").alias("line")).schema).distinct()
     # As a table of its own it can be broadcast if small, and joined with a very frequent line split up if not.
     frequent = keep(held.groupBy("line").count().filter(F.col("count") >= min_documents).select("line"))
     dropped = exploded.join(frequent, "line").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))

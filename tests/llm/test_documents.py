@@ -83,6 +83,11 @@ def test_shared_lines_go(documents, nothing):
     assert line_dedup.drop_frequent_lines(nothing).count() == 0
 
 
+def test_repeated_rows_are_one_holder_of_their_lines(spark):
+    repeated = spark.createDataFrame([(1, "one line\nanother")] * 10, "doc_id long, text string")
+    assert [(r.n_dropped, r.text) for r in line_dedup.drop_frequent_lines(repeated).collect()] == [(0, "one line\nanother")] * 10
+
+
 @pytest.mark.parametrize("words_each", [2, 5])
 def test_near_duplicates(documents, nothing, words_each):
     rows = near_dedup.near_duplicates(documents, words_each).collect()
