@@ -1,5 +1,6 @@
 """Document operators against plain versions, on small made-up texts with odd rows among them."""
 
+import hashlib
 import os
 import random
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareline.llm import (language, line_dedup, near_dedup, packing, piece_sampling, quality, substring_dedup,
+from fareline.llm import (language, line_dedup, near_dedup, packing, piece_sampling, quality, queries, substring_dedup,
                           suffix_dedup)
 from tests.llm import plain
 
@@ -220,6 +221,13 @@ def test_segmentations_are_distinct_repeatable_and_spell_the_text(documents, not
     assert piece_sampling.sample_segmentations(nothing, path).count() == 0
 
 
+def test_segmentation_query_decodes_its_samples(documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.sampled_segmentations(documents.sparkSession, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(TEXTS)
+    assert all(r.text_sha256 == hashlib.sha256((TEXTS[r.doc_id] or "").encode()).hexdigest() for r in rows)
+
+
 def test_segmentations_follow_their_probabilities(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = piece_sampling.sample_segmentations(spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("inin").alias("text")), path, 2).collect()
