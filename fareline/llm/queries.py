@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import language, line_dedup, near_dedup, packing, piece_sampling, quality, substring_dedup, suffix_dedup, url_rules, vector_search
+from fareline.llm import (decontamination, language, line_dedup, near_dedup, packing, periodic_runs, piece_sampling, quality,
+                          substring_dedup, suffix_dedup, url_rules, vector_search, whitening)
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -82,3 +83,33 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     samples = piece_sampling.sample_segmentations(_table(spark, folder, "documents"), model)
     return piece_sampling.decode_pieces(samples, model).select(*samples.columns, _sha256("text").alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 8 strongest whitened components of every vector, one row each, with what they explain."""
+    terms = F.transform(vector_search.quantise("embedding", 1024), lambda x: x + 100_000)
+    found = whitening.whiten(_table(spark, folder, "embeddings").select("vec_id", terms.alias("terms")), 8)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("_at", "_part")
+    return (found.select("vec_id", "n", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), parts, "identity_error")
+            .select("vec_id", (F.col("_at") + 1).alias("component"), "n", "deviation", "_part.whitened", "_part.explained", "identity_error"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a 10-word phrase of a benchmark item, and a digest of those items."""
+    found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_item_ids").cast("long").alias("n_near_items"))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """The run of every document that repeats most often, and digests of all its runs and of the text without the repeats."""
+    times = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"].alias("start"),
+                                                   r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"),
+                                                               r["period"].cast("string")), F.lit("\n")))
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_min(times).alias("_top"),
+                         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), _sha256("text").alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "_top.start", "_top.length", "_top.period",
+                    F.expr("1000 * _top.length DIV _top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))

@@ -9,7 +9,7 @@ of about 2**-64 a pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,12 +43,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of codes[start:end] for each pair; independent of where the span lies."""
+def span_hasher(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function (starts, ends) that hashes codes[start:end] for each pair, wherever the span lies."""
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(codes * _power(_BASE, len(codes)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(codes) + 1)[starts]
-               + (ends - starts).astype(np.uint64))
+    inverse = _power(_BASE_INVERSE, len(codes) + 1)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of codes[start:end] for each pair; independent of where the span lies."""
+    return span_hasher(codes)(starts, ends)
 
 
 @dataclass

@@ -117,3 +117,36 @@ def long_repeats(texts, length):
                 end = p + length
                 out[-1][2] = end - out[-1][1]
     return sorted(map(tuple, out))
+
+
+def periodic_runs(own):
+    """Sorted (start, length, period) of all stretches that repeat four times or more, comparing at every distance."""
+    found = {}
+    for period in range(1, len(own) // 4 + 1):
+        start = 0
+        while start < len(own) - period:
+            end = start
+            while end < len(own) - period and own[end] == own[end + period]:
+                end += 1
+            if end + period - start >= max(6, 4 * period):
+                found.setdefault((start, end + period - start), period)
+            start = max(end, start + 1)
+    return sorted(((s, n, p) for (s, n), p in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def benchmark_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(text or ""))
+
+
+def contamination(text, items, length):
+    """(words, words in a phrase of an item, items with such a phrase)."""
+    own, hit, held = benchmark_words(text), set(), set()
+    for item_id, item in items:
+        w = benchmark_words(item)
+        phrases = {tuple(w[i:i + length]) for i in range(max(len(w) - length + 1, 1))} if w else set()
+        for phrase in phrases:
+            for i in range(len(own) - len(phrase) + 1):
+                if tuple(own[i:i + len(phrase)]) == phrase:
+                    hit.update(range(i, i + len(phrase)))
+                    held.add(item_id)
+    return len(own), len(hit), sorted(str(i) for i in held if i is not None)
