@@ -63,8 +63,8 @@ def trip_durations(trips: DataFrame) -> DataFrame:
     return trips.select(tc.PICKUP, tc.DROPOFF, tc.trip_duration().alias("trip_duration"))
 
 
-def trip_features(trips: DataFrame) -> DataFrame:
-    """One ten-column feature row per trip: key, eight features and the fare.
+def trip_features(trips: DataFrame, *also: str) -> DataFrame:
+    """One ten-column feature row per trip: key, eight features and the fare, then the columns ``also``.
 
     No filter and no cleaning: NULLs and odd values pass through unchanged.
     """
@@ -79,6 +79,7 @@ def trip_features(trips: DataFrame) -> DataFrame:
         tc.trip_duration().alias("trip_duration"),
         F.col("trip_distance"),
         F.col(LABEL),
+        *also,
     )
 
 

@@ -160,3 +160,36 @@ def register_version(versions: DataFrame, model_name: str, run_id: str, feature_
         [(model_name, version, run_id, f"runs:/{run_id}/{artifact}", [], list(feature_names), now,
           "READY", None)], versions.schema)
     return versions.unionByName(row)
+
+
+def carried_versions(versions: DataFrame) -> DataFrame:
+    """Per model: the versions (version, run_id, feature_names) that carry champion and challenger, NULL if none."""
+    carried = F.struct("version", "run_id", "feature_names")
+    return versions.groupBy("model_name").agg(*[F.max(F.when(F.array_contains("aliases", alias), carried)).alias(alias)
+                                                for alias in (CHAMPION, CHALLENGER)])
+
+
+def decide_promotions(carried: DataFrame, errors: DataFrame) -> DataFrame:
+    """Per model: both versions, their errors, and whether the challenger takes over.
+
+    ``errors`` has run_id, feature_names and mean_squared_error of every version that could be
+    scored.  A challenger is promoted if it has an error and the champion has none or a greater
+    one; a tie keeps the champion, and so does one run behind both aliases.
+    """
+    out = carried
+    for alias in (CHAMPION, CHALLENGER):
+        own = errors.select(F.struct("run_id", "feature_names").alias("_scored"), F.col("mean_squared_error").alias(f"{alias}_mse"))
+        out = out.join(own, F.struct(f"{alias}.run_id", f"{alias}.feature_names") == F.col("_scored"), "left").drop("_scored")
+    better = F.col("challenger_mse").isNotNull() & (F.col("champion_mse").isNull() | (F.col("champion_mse") > F.col("challenger_mse")))
+    return out.select("model_name", F.col("champion.version").alias("champion_version"), F.col("challenger.version").alias("challenger_version"),
+                      "champion_mse", "challenger_mse", better.alias("promoted"),
+                      F.when(better, F.col("challenger.version")).otherwise(F.col("champion.version")).alias("champion_after"))
+
+
+def apply_promotions(versions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The registry with the champion alias of promoted models moved; every other alias stays."""
+    moved = decisions.where("promoted").select("model_name", F.col("champion_after").alias("_after"))
+    rest = F.array_remove("aliases", CHAMPION)
+    aliases = (F.when(F.col("_after").isNull(), F.col("aliases"))
+               .when(F.col("version") == F.col("_after"), F.array_append(rest, F.lit(CHAMPION))).otherwise(rest))
+    return versions.join(moved, "model_name", "left").withColumn("aliases", aliases).select(*versions.columns)

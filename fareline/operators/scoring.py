@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from fareline.functions.casts import checked_int
 from fareline.operators.ensemble import TreeEnsemble, predict_compiled
-from fareline.operators.features import KEY
+from fareline.operators.features import KEY, LABEL
 from fareline.session import ship_package
 from fareline.sources.registry import ModelVersion, choose_scoring_version
 
@@ -88,6 +88,32 @@ def batch_predict(df: DataFrame, ensemble: TreeEnsemble, out: str = "predicted_f
     return df.mapInArrow(run, schema)
 
 
+def squared_errors(rows: DataFrame, ensembles: list[TreeEnsemble], actual: str = LABEL) -> DataFrame:
+    """run_id, feature_names, rows and mean_squared_error of each ensemble, from one pass over ``rows``.
+
+    Every task adds up the errors of all ensembles over its rows, so one row per task and
+    ensemble is shuffled.  Rows without an actual value are left out; without any other there is no result.
+    """
+    ship_package(rows.sparkSession)
+    names = sorted({name for e in ensembles for name in e.feature_names})
+    models = [(e.run_id, list(e.feature_names), [names.index(n) for n in e.feature_names], e.compiled()) for e in ensembles]
+
+    def run(batches):
+        count, errors = 0, np.zeros(len(models))
+        for batch in batches:
+            x, y = _feature_matrix(batch, names), batch.column(actual).to_numpy(zero_copy_only=False)
+            count += len(y)
+            errors += [np.square(y - predict_compiled(trees, x[:, own])).sum() for _, _, own, trees in models]
+        yield pa.RecordBatch.from_arrays([pa.array([m[0] for m in models], pa.string()), pa.array([m[1] for m in models], pa.list_(pa.string())),
+                                          pa.array([count] * len(models), pa.int64()), pa.array(errors)],
+                                         names=["run_id", "feature_names", "rows", "error"])
+
+    parts = (rows.where(F.col(actual).isNotNull()).select(F.col(actual).cast("double").alias(actual), *names)
+             .mapInArrow(run, "run_id string, feature_names array<string>, rows long, error double"))
+    return (parts.groupBy("run_id", "feature_names").agg(F.sum("rows").alias("rows"), F.sum("error").alias("error")).where("rows > 0")
+            .select("run_id", "feature_names", "rows", (F.col("error") / F.col("rows")).alias("mean_squared_error")))
+
+
 class EnsemblePredictor:
     """A user-style predictor: ``predict`` takes feature rows in model order, returns scores."""
 

@@ -7,12 +7,17 @@ database below the shared checkpoint folder, so entries never interfere.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.trip_columns import PICKUP
 from fareline.operators import attribution as attr
 from fareline.operators import diagnostics as diag
-from fareline.operators import deliveries, explain, metrics
+from fareline.operators import deliveries, explain, feature_history, metrics
 from fareline.operators import features as feat
 from fareline.operators import prediction_log as plog
 from fareline.operators import registry_ops, sampling, scoring, training
@@ -26,6 +31,9 @@ from fareline.streaming import jobs as streams
 
 V2_MODEL = "ml_dev.fare_models.taxi_fare_regressor_v2"
 MERGE_CUTOFF = "2026-03-01 00:00:00"
+# Training runs on the first Monday of a month at 08:37:44 in New York.
+TRAINING_TIMES = [dt.datetime(2026, 2, 2, 8, 37, 44), dt.datetime(2026, 3, 2, 8, 37, 44)]
+LIFECYCLE_TIMES = [dt.datetime(2026, month, day, 8, 37, 44, tzinfo=ZoneInfo("America/New_York")) for month, day in ((3, 2), (4, 6))]
 
 
 def _wf(spark: SparkSession, folder: str, label: str) -> Workflow:
@@ -304,6 +312,31 @@ def mock_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.mock_scoring_job(_wf(spark, folder, "mock_scoring_job"), EXAMPLE_SCORING_TIME)
 
 
+def model_lifecycle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The log after two monthly trainings, each followed by a scoring run, of a service that starts empty."""
+    log = jobs.model_lifecycle_job(spark, folder, f"fares_{uuid.uuid4().hex[:12]}", LIFECYCLE_TIMES)
+    return log.select(KEY, *FEATURES, *jobs.BATCH_TAIL, "model_version")
+
+
+def promote_challenger_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.promote_challenger_job(_wf(spark, folder, "promote_challenger_job"))
+
+
+def backtest_monthly_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of each monthly model on the trips it would have served until the next one."""
+    wf = _wf(spark, folder, "backtest_monthly_training")
+    spine = feat.trip_features(wf.trips, PICKUP).select(KEY, "fare_amount", PICKUP)
+    overwrite_table(feat.training_set(spine, wf.feature_table), wf.table("timed_training_set"))
+    return training.backtest(spark.table(wf.table("timed_training_set")), PICKUP, TRAINING_TIMES)
+
+
+def feature_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What the feature table gained, lost to conflicts and kept before each training of the default model."""
+    wf = _wf(spark, folder, "feature_table_history")
+    delivered = feat.trip_features(spark.read.parquet(wf.path("trip_deliveries")), "delivered_at")
+    return feature_history.feature_table_history(delivered, wf.versions.where(F.col("model_name") == wf.model_name))
+
+
 def explanation_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.explanation_job(_wf(spark, folder, "explanation_job"))
 

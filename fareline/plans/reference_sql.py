@@ -378,6 +378,57 @@ FROM fare_batch_predictions p LEFT JOIN held h ON p.model_alias IS NULL AND p.mo
     AND starts_with(p.model_uri, 'models:/' || h.model_name || '@')
 """
 
+# Every run's feature table is built anew from all rows delivered by then.
+FEATURE_TABLE_HISTORY_SQL = f"""
+WITH runs AS (
+  SELECT run_id, min(created_at) AS trained_at, row_number() OVER (ORDER BY min(created_at), run_id) AS run
+  FROM model_versions WHERE model_name = '{DEFAULT_MODEL}' GROUP BY run_id),
+f AS ({TRIP_FEATURES_SQL.replace("trip_distance, fare_amount", "trip_distance, delivered_at").replace("FROM trips", "FROM trip_deliveries")}),
+stored AS (
+  SELECT run, trip_sk FROM (
+    SELECT DISTINCT r.run, trip_sk, {_F} FROM runs r JOIN f ON f.delivered_at <= r.trained_at WHERE trip_sk IS NOT NULL)
+  GROUP BY run, trip_sk HAVING count(*) = 1),
+changes AS (
+  SELECT coalesce(n.run, o.run + 1) AS run, count_if(o.trip_sk IS NULL) AS gained, count_if(n.trip_sk IS NULL) AS lost,
+         count_if(o.trip_sk IS NOT NULL AND n.trip_sk IS NOT NULL) AS kept
+  FROM stored n FULL JOIN stored o ON n.trip_sk = o.trip_sk AND n.run = o.run + 1 GROUP BY 1)
+SELECT run_id, trained_at, coalesce(gained, 0) AS gained, coalesce(lost, 0) AS lost_to_conflicts, coalesce(kept, 0) AS kept
+FROM runs LEFT JOIN changes USING (run)"""
+
+PROMOTE_CHALLENGER_SQL = f"""
+WITH RECURSIVE {_SPLIT_CTES},
+carried AS (
+  SELECT DISTINCT model_name, version, run_id, feature_names, unnest(aliases) AS alias FROM model_versions),
+nodes AS (
+  SELECT DISTINCT run_id, tree_id, node_id, tree_weight, prediction, left_child, right_child,
+         split.feature_index AS fi, split.threshold AS thr
+  FROM tree_nodes WHERE run_id IN (SELECT run_id FROM carried)),
+rowsx AS (SELECT row_number() OVER () AS rid, * FROM split WHERE split = 'test'),
+xs AS (
+  SELECT r.run_id, x.rid, x.fare_amount, {_feature_list("x")} AS v
+  FROM rowsx x, (SELECT DISTINCT run_id, feature_names FROM carried) r),
+walk AS (
+  SELECT x.run_id, x.rid, t.tree_id, 0 AS node_id FROM xs x JOIN (SELECT DISTINCT run_id, tree_id FROM nodes) t USING (run_id)
+  UNION ALL
+  SELECT w.run_id, w.rid, w.tree_id, CASE WHEN x.v[n.fi + 1] <= n.thr THEN n.left_child ELSE n.right_child END
+  FROM walk w JOIN nodes n USING (run_id, tree_id, node_id) JOIN xs x ON x.run_id = w.run_id AND x.rid = w.rid
+  WHERE n.left_child >= 0),
+scored AS (
+  SELECT w.run_id, w.rid, sum(n.tree_weight * n.prediction) AS score
+  FROM walk w JOIN nodes n USING (run_id, tree_id, node_id) WHERE n.left_child < 0 GROUP BY ALL),
+errors AS (
+  SELECT s.run_id, avg((x.fare_amount - s.score) ^ 2) AS mse
+  FROM scored s JOIN xs x ON x.run_id = s.run_id AND x.rid = s.rid GROUP BY s.run_id),
+per_model AS (
+  SELECT m.model_name, max(c.version) FILTER (alias = 'champion') AS champion_version,
+         max(c.version) FILTER (alias = 'challenger') AS challenger_version,
+         max(e.mse) FILTER (alias = 'champion') AS champion_mse, max(e.mse) FILTER (alias = 'challenger') AS challenger_mse
+  FROM (SELECT DISTINCT model_name FROM model_versions) m LEFT JOIN carried c USING (model_name) LEFT JOIN errors e USING (run_id)
+  GROUP BY m.model_name),
+judged AS (
+  SELECT *, challenger_mse IS NOT NULL AND (champion_mse IS NULL OR champion_mse > challenger_mse) AS promoted FROM per_model)
+SELECT *, CASE WHEN promoted THEN challenger_version ELSE champion_version END AS champion_after FROM judged"""
+
 _REFERENCE = {
     "scan_trips": "SELECT * FROM trips",
     "surrogate_key": f"SELECT *, {TRIP_KEY_SQL} AS trip_sk FROM trips",
@@ -423,6 +474,8 @@ FROM trips""",
     "feature_ranges": FEATURE_RANGES_SQL,
     "residual_histogram": RESIDUAL_HISTOGRAM_SQL,
     "staged_holdout_error": STAGED_HOLDOUT_ERROR_SQL,
+    "feature_table_history": FEATURE_TABLE_HISTORY_SQL,
+    "promote_challenger_job": PROMOTE_CHALLENGER_SQL,
     "latest_model_version": LATEST_MODEL_VERSION_SQL,
     "resolve_model_alias": RESOLVE_MODEL_ALIAS_SQL,
     "assign_model_aliases": ASSIGN_MODEL_ALIASES_SQL,

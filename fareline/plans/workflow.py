@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.trip_columns import PICKUP
 from fareline.operators import attribution as attr
 from fareline.operators import features as feat
 from fareline.operators import sampling
@@ -34,9 +35,11 @@ EXAMPLE_SCORING_TIME = dt.datetime(2026, 4, 6, 12, 37, 44, tzinfo=dt.timezone.ut
 
 class Workflow:
     def __init__(self, spark: SparkSession, folder: str, label: str = "run", seed: str = "42",
-                 fraction: float = 0.2, model_name: str = registry.DEFAULT_MODEL, database: str | None = None):
+                 fraction: float = 0.2, model_name: str = registry.DEFAULT_MODEL, database: str | None = None,
+                 until: dt.datetime | None = None):
         """``database`` names a lasting database, in which each job finds the registry, trees
-        and prediction log that earlier ones left; without it every workflow has a fresh one."""
+        and prediction log that earlier ones left; without it every workflow has a fresh one.
+        ``until``, a wall-clock time, leaves out trips picked up then or later."""
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.label = label
@@ -44,6 +47,14 @@ class Workflow:
         self.fraction = fraction
         self.model_name = model_name
         self.database = database
+        self.until = until
+
+    def following(self) -> "Workflow":
+        """The workflow of the next job on the same trips: it reads the registry anew and the stored features."""
+        after = Workflow(self.spark, self.folder, self.label, self.seed, self.fraction, self.model_name, self.db, self.until)
+        after.root = self.root
+        after.feature_table = feat.read_feature_table(self.spark, self.table("trip_features"))
+        return after
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -73,7 +84,8 @@ class Workflow:
 
     @cached_property
     def trips(self) -> DataFrame:
-        return scan_trips(self.spark, self.path("trips"))
+        trips = scan_trips(self.spark, self.path("trips"))
+        return trips if self.until is None else trips.where(F.col(PICKUP) < F.lit(self.until).cast("timestamp_ntz"))
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -89,6 +101,8 @@ class Workflow:
 
     @cached_property
     def prediction_log(self) -> DataFrame:
+        if self._lasts("fare_batch_predictions"):
+            return self.spark.table(self.table("fare_batch_predictions"))
         return self.spark.read.parquet(self.path("fare_batch_predictions"))
 
     # ---- features, training set and split ---------------------------------------------

@@ -23,6 +23,12 @@ DEFAULT_MODEL = "ml_dev.fare_models.taxi_fare_regressor"
 MAX_ENSEMBLE_NODES = 2_000_000
 
 
+VERSIONS_SCHEMA = ("model_name string, version string, run_id string, source string, aliases array<string>, "
+                   "feature_names array<string>, created_at timestamp, status string, description string")
+NODES_SCHEMA = ("run_id string, tree_id int, node_id int, tree_weight double, prediction double, impurity double, "
+                "raw_count bigint, left_child int, right_child int, split struct<feature_index: int, threshold: double>")
+
+
 class ModelNotFound(LookupError):
     """No registered version carries the requested alias, or the run has no saved trees."""
 
@@ -100,15 +106,24 @@ def choose_scoring_version(versions: DataFrame, tree_nodes: DataFrame, model_nam
 
 def collect_run_nodes(tree_nodes: DataFrame, run_id: str, max_nodes: int = MAX_ENSEMBLE_NODES) -> list:
     """The nodes of one run; more than ``max_nodes`` raise before they reach the Spark driver."""
+    rows = collect_nodes(tree_nodes, [run_id], max_nodes).get(run_id)
+    if not rows:
+        raise ModelNotFound(f"run {run_id} has no saved trees")
+    return rows
+
+
+def collect_nodes(tree_nodes: DataFrame, run_ids: list[str], max_nodes: int = MAX_ENSEMBLE_NODES) -> dict[str, list]:
+    """The nodes of each of several runs that has any; more than ``max_nodes`` in all raise."""
     imputed = [c for c in tree_nodes.columns if c == "missing_value"]
-    rows = (tree_nodes.where(F.col("run_id") == run_id)
-            .select("tree_id", "node_id", "tree_weight", "prediction", "raw_count",
+    rows = (tree_nodes.where(F.col("run_id").isin(run_ids))
+            .select("run_id", "tree_id", "node_id", "tree_weight", "prediction", "raw_count",
                     "left_child", "right_child",
                     F.col("split.feature_index").alias("feature_index"),
                     F.col("split.threshold").alias("threshold"), *imputed)
             .limit(max_nodes + 1).collect())
     if len(rows) > max_nodes:
-        raise ValueError(f"run {run_id} has more than {max_nodes} nodes")
-    if not rows:
-        raise ModelNotFound(f"run {run_id} has no saved trees")
-    return rows
+        raise ValueError(f"runs {', '.join(run_ids)} have more than {max_nodes} nodes")
+    found: dict[str, list] = {}
+    for row in rows:
+        found.setdefault(row["run_id"], []).append(row)
+    return found
