@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fareline.llm.tables import keep, left_join
+from fareline.llm.tables import keep, left_join, likely_in
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def folded_words(text: str) -> Column:
@@ -38,14 +37,15 @@ def item_phrases(items: DataFrame, length: int) -> DataFrame:
 
 def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """term, doc_id and place of every word of the texts that is in `terms`."""
-    return (documents.select("doc_id", F.posexplode(folded_words("text")).alias("place", "term"))
-            .join(terms.select("term").distinct(), "term"))
+    # As a table of known size the terms are broadcast if they are few, before any text is shuffled.
+    return documents.select("doc_id", F.posexplode(folded_words("text")).alias("place", "term")).join(keep(terms.distinct()), "term")
 
 
 def _lookups(phrases: DataFrame, documents: DataFrame) -> DataFrame:
     """Each phrase that can occur, with the offsets of its rarest word and of the next."""
     terms = keep(phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "term")))
-    counts = _postings(documents, terms).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    # All words are counted, because a frequent one then reaches the join as one row of each task.
+    counts = documents.select(F.explode(folded_words("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     rated = terms.join(counts, "term", "left").groupBy("phrase").agg(
         F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("_by_rarity"), F.bool_and(F.col("n").isNotNull()).alias("_known"))
     return rated.filter("_known").select(
@@ -73,7 +73,8 @@ def phrase_matches(documents: DataFrame, phrases: DataFrame, slack: int = 0) ->
     """
     lookups = keep(_lookups(phrases.select("phrase").distinct(), documents))
     places = _places(lookups, documents, slack).groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "start")).alias("_places"))
-    texts = left_join(documents.select("doc_id", "text"), keep(places), "doc_id").filter("_places IS NOT NULL")
+    places = keep(places)
+    texts = left_join(likely_in(documents.select("doc_id", "text"), places, "doc_id"), places, "doc_id").filter("_places IS NOT NULL")
     # Used twice, the words are made once and not again for every place.
     texts = texts.select("doc_id", "_places", folded_words("text").alias("_words")).filter(F.size("_words") > 0)
 
@@ -117,7 +118,7 @@ def contamination(documents: DataFrame, items: DataFrame, length: int = 10, slac
             .groupBy("doc_id", F.col("item_id").cast("string").alias("item_id")).agg(F.bool_or("exact").alias("exact"))
             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item_id")))).alias("item_ids"),
                                    F.array_sort(F.collect_list(F.when(~F.col("exact"), F.col("item_id")))).alias("near_item_ids")))
-    own = documents.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    own = documents.select("doc_id", F.coalesce(F.array_size(F.array_remove(F.split("text", BETWEEN_WORDS), "")), F.lit(0)).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     return left_join(left_join(own, hits, "doc_id"), held, "doc_id").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
