@@ -7,8 +7,6 @@ the eight features; NULL keys and contradicted keys go to a quarantine table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -241,7 +239,7 @@ def write_quarantine(features: DataFrame, quarantine_table: str) -> None:
 
 
 def merge_feature_increment(increment: DataFrame, table: str, quarantine_table: str,
-                            increment_id: str | None = None) -> DataFrame:
+                            increment_id: str) -> DataFrame:
     """Upsert the ``trip_features`` rows of an increment into the feature table by key.
 
     A new key whose rows agree is inserted.  A stored key whose increment rows equal
@@ -252,10 +250,8 @@ def merge_feature_increment(increment: DataFrame, table: str, quarantine_table:
     same job.
 
     ``increment_id`` names the increment: merging it again under the same id, after a stop at
-    any point or after it was complete, gives the tables of a single merge.  Without an id
-    each call is a new increment, so its rejected rows are quarantined again.
+    any point or after it was complete, gives the tables of a single merge.
     """
-    increment_id = increment_id or uuid.uuid4().hex
     spark = increment.sparkSession
     if not table_exists(spark, table):
         write_feature_snapshot(spark.createDataFrame([], _feature_table_schema()), table)

@@ -101,7 +101,7 @@ def incremental_feature_merge(spark: SparkSession, folder: str) -> DataFrame:
     pickup = F.col("tpep_pickup_datetime")
     table, quarantine = wf.table("trip_features"), wf.table("trip_feature_quarantine")
     feat.write_feature_table(feat.trip_features(wf.trips.where(pickup < cutoff)), table, quarantine)
-    return feat.merge_feature_increment(feat.trip_features(wf.trips.where(pickup >= cutoff)), table, quarantine)
+    return feat.merge_feature_increment(feat.trip_features(wf.trips.where(pickup >= cutoff)), table, quarantine, f"from {MERGE_CUTOFF}")
 
 
 # ---- split and sampling ---------------------------------------------------------------------

@@ -1,10 +1,12 @@
 import math
+from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fareline.functions.hashing import seeded_hash
 from fareline.operators.ranking import global_rank, rank_within_groups
 from fareline.operators.sampling import resample_columns, train_test_split
 
@@ -21,6 +23,18 @@ def test_eleven_rows_give_three_test_rows(spark):
     assert counts == {"test": 3, "train": 8}
 
 
+def test_split_takes_the_first_rows_of_the_whole_order(spark):
+    # One key holds most rows, and ranges differ in size, so that the cut falls inside, between and after them.
+    rows = _training(spark, 400).unionByName(_training(spark, 40).withColumn("trip_sk", F.concat(F.lit("x"), "dropoff_zip")))
+    order = [seeded_hash("42", F.col("trip_sk")), *[F.col(c).asc_nulls_first() for c in rows.columns]]
+    ordered = [tuple(r) for r in rows.orderBy(*order).collect()]
+    for fraction in (0, 0.003, 0.2, 0.5, 0.77, 1):
+        split = train_test_split(rows, fraction=fraction).collect()
+        n = math.ceil(Fraction(str(fraction)) * len(ordered))
+        assert sorted((tuple(r)[:-1] for r in split if r.split == "test"), key=repr) == sorted(ordered[:n], key=repr)
+        assert len(split) == len(ordered)
+
+
 def test_split_is_disjoint_complete_and_independent_of_partitioning(spark):
     a = sorted((tuple(r) for r in train_test_split(_training(spark, 200, 1)).collect()), key=repr)
     b = sorted((tuple(r) for r in train_test_split(_training(spark, 200, 9)).collect()), key=repr)
