@@ -100,3 +100,15 @@ def test_redundancy_groups_features_that_say_the_same_about_the_label(spark):
         spark.createDataFrame(rows, STACK_SCHEMA), data, ["x0", "x1", "x2"], "y").collect()}
     assert got["x0"].cluster == got["x1"].cluster != got["x2"].cluster
     assert got["x0"].nearest_feature == "x1" and got["x0"].distance == pytest.approx(0.0, abs=1e-9)
+
+
+def test_percentiles(spark):
+    pick = np.random.Generator(np.random.PCG64(6))
+    groups = {"even": pick.normal(size=3000), "skewed": np.exp(pick.normal(size=2000) * 4), "few": pick.integers(0, 3, 999).astype(float), "one": np.array([7.0]),
+              "close": np.array([0.0, 0.0, 5e-324, 5e-324, 1.0] * 90), "endless": np.array([float("-inf"), 1.0, 2.0, 3.0, float("inf")])}
+    rows = [(g, float(v)) for g, own in groups.items() for v in own] + [("none", None), ("one", None), (None, 3.0)]
+    found = {r[0]: tuple(r)[1:] for r in explain.exact_percentiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", [0.05, 0.25, 0.95], bins=200).collect()}
+    assert set(found) == {*groups, None} and found[None] == (3.0, 3.0, 3.0)
+    for name in ("even", "skewed", "few", "one"):
+        assert found[name] == pytest.approx(np.percentile(groups[name], [5, 25, 95]).tolist(), rel=1e-12)
+    assert found["close"][:2] == (0.0, 0.0) and found["endless"][1] == 1.0
