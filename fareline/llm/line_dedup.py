@@ -58,7 +58,8 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 row, own = texts.first + k, keys[first[k]:first[k + 1]]
                 text, frequent = batch["text"][row].as_py(), batch["lines"][row].values
                 stays = np.ones(len(own), bool)
-                if frequent is not None:
+                # A null text has no such line itself, but another row with its doc_id may.
+                if frequent is not None and text is not None:
                     stays = ~np.isin(own, frequent.to_numpy(zero_copy_only=False).view(np.uint64))
                     text = "\n".join(line for line, stay in zip(text.split("\n"), stays, strict=True) if stay)
                 n_lines.append(len(own))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gc
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -11,23 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.session import ship_package
+from fareline.session import shared_root, ship_package
 
 ID_BITMAPS, BITMAP_BITS = 2048, 32768  # 8 MB at most; a bitmap's size is fixed by Spark
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a temporary one only for a session that names none."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="fareline-"))
-    return context.getCheckpointDir()
-
-
 def map_arrow(table: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """table.mapInArrow, with this package made importable on the executors first."""
-    shared_folder(table.sparkSession)
+    shared_root(table.sparkSession)
     ship_package(table.sparkSession)
     return table.mapInArrow(function, schema)
 
@@ -40,7 +30,7 @@ def keep(table: DataFrame) -> DataFrame:
     asking for that here keeps the disk use of a long job at that of its largest step.
     """
     spark = table.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/table-{uuid.uuid4().hex}"
     table.write.parquet(path)
     gc.collect()
     spark.sparkContext._jvm.System.gc()

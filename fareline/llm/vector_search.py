@@ -93,8 +93,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables hold vec_id and terms (array of long).  A query's own vec_id is no candidate,
     fewer candidates than k give fewer rows, and ties go to the smaller vec_id.  Rows with a
     null id, null terms or a null among them take no part; shorter vectors count as ending in
-    zeros; repeated rows are candidates each.  An empty table gives an empty result.  Scores
-    must fit 64 bits.
+    zeros; repeated rows are candidates each.  Query rows that share a vec_id are one query, with the
+    smallest of their terms.  An empty table gives an empty result.  Scores must fit 64 bits.
     """
     whole = F.col("vec_id").isNotNull() & F.col("terms").isNotNull() & ~F.exists("terms", lambda x: x.isNull())
     vectors, queries = (t.filter(F.coalesce(whole, F.lit(False))).select("vec_id", "terms") for t in (vectors, queries))
@@ -103,6 +103,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     shards = keep(vectors.withColumn("lead", F.array_position(sizes, F.array_max(sizes)))
                   .repartitionByRange("lead", "vec_id").sortWithinPartitions("lead", "vec_id")
                   .select("vec_id", "terms").transform(map_arrow, _pack(SHARD_ROWS), PACK))
+    queries = queries.groupBy("vec_id").agg(F.min("terms").alias("terms"))
     asked = keep(queries.transform(map_arrow, _pack(SHARD_ROWS), PACK))
 
     # Every shard meets every pack of queries once, in the task of that pair.

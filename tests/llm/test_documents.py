@@ -89,6 +89,12 @@ def test_repeated_rows_are_one_holder_of_their_lines(spark):
     assert [(r.n_dropped, r.text) for r in line_dedup.drop_frequent_lines(repeated).collect()] == [(0, "one line\nanother")] * 10
 
 
+def test_null_text_beside_a_text_with_a_frequent_line(spark):
+    rows = [(i, f"often\nown {i}") for i in range(10)] + [(3, None), (None, None), (None, "often")]
+    found = line_dedup.drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or -1, r.n_lines, r.n_dropped, r.text) for r in found if not (r.text or "").startswith("own")) == [(-1, 1, 0, None), (-1, 1, 1, ""), (3, 1, 0, None)]
+
+
 @pytest.mark.parametrize("words_each", [2, 5])
 def test_near_duplicates(documents, nothing, words_each):
     rows = near_dedup.near_duplicates(documents, words_each).collect()

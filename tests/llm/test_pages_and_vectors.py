@@ -38,6 +38,13 @@ def test_vector_search(spark):
     assert vector_search.top_k(few.limit(0), few, 5).count() == 0 == vector_search.top_k(few, few.limit(0), 5).count()
 
 
+def test_a_repeated_query_is_asked_once(spark):
+    rows = [(i, [i, 1]) for i in range(8)] + [(5, [5, 1])]
+    table = spark.createDataFrame(rows, "vec_id long, terms array<long>")
+    found = vector_search.top_k(table, table.filter("vec_id = 5"), 3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(5, 1, 7, 36), (5, 2, 6, 31), (5, 3, 4, 21)]
+
+
 def test_quantised_vectors(spark):
     table = spark.createDataFrame([([0.5, -0.001],), ([float("nan")],), ([float("inf")],), ([None],), (None,), ([],)], "embedding array<float>")
     assert [r[0] for r in table.select(vector_search.quantise("embedding")).collect()] == [[128, -1], None, None, None, None, []]
