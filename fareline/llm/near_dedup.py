@@ -175,8 +175,9 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
     common; A-Z count as a-z.  component_id is the smallest doc_id (a long) reachable over links.
     Texts shorter than a shingle are one shingle; null and wordless texts link with nothing.
     Rows that share a doc_id fall into one component, a null doc_id is its own, other columns are not
-    read, and an empty table gives an empty result.  A link at exactly 80 % is missed with a
-    chance of about 2e-8, closer ones more rarely.
+    read, and an empty table gives an empty result.  Two documents at exactly 80 % share no bucket with a
+    chance of about 2e-8.  A link is also missed where every bucket that both share starts with a document
+    related to neither, which happens among very many texts that have a third of their shingles in common.
     """
     own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = keep(own.transform(map_arrow, _sketch(words_each), "doc_id long, n_shingles long, shingle_set long, registers binary"))
