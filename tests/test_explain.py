@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from fareline.operators import explain
+from fareline.operators import attribution, explain
 
 STACK_SCHEMA = ("model string, row_id string, feature string, feature_value double, shap_value double, "
                 "base_value double")
@@ -112,3 +112,12 @@ def test_percentiles(spark):
     for name in ("even", "skewed", "few", "one"):
         assert found[name] == pytest.approx(np.percentile(groups[name], [5, 25, 95]).tolist(), rel=1e-12)
     assert found["close"][:2] == (0.0, 0.0) and found["endless"][1] == 1.0
+
+
+def test_stacked_models_keep_all_rows_under_their_labels(spark):
+    one = stacked(spark)
+    both = attribution.stack_models({"old": one, "new": one.limit(1).select(*reversed(one.columns))})
+    assert {r.model: r["count"] for r in both.groupBy("model").count().collect()} == {"old": one.count(), "new": 1}
+    assert both.where("model = 'old'").drop("model").exceptAll(one.drop("model").select(*both.drop("model").columns)).isEmpty()
+    with pytest.raises(ValueError):
+        attribution.stack_models({})

@@ -9,6 +9,7 @@ from fareline.functions.trip_columns import trip_duration
 from fareline.operators import prediction_log, registry_ops, training
 from fareline.operators.ensemble import TreeEnsemble
 from fareline.operators.features import FEATURES
+from fareline.operators.metrics import regression_metrics
 from fareline.operators.scoring import batch_predict
 from fareline.plans import jobs
 from fareline.plans.workflow import Workflow
@@ -95,9 +96,9 @@ def test_exported_trees_score_nulls_as_the_pipeline_does(spark, data_dir):
     assert rows.where("pickup_zip IS NULL OR trip_distance IS NULL OR trip_duration IS NULL").count() > 0
     ensemble = TreeEnsemble.from_rows(run.run_id, run.feature_names, collect_run_nodes(training.exported_tree_nodes(run), run.run_id))
     scored = training.load_run(spark, run.path).predict(batch_predict(rows, ensemble, "exported"))
-    worst, r2 = scored.agg(F.max(F.abs(F.col("exported") - F.col("predicted"))),
-                           F.pow(F.corr("predicted", "fare_amount"), 2)).first()
-    assert worst < 1e-9 and r2 > 0
+    assert scored.agg(F.max(F.abs(F.col("exported") - F.col("predicted")))).first()[0] < 1e-9
+    # The share of variance explained, which is negative for a model worse than the mean fare.
+    assert regression_metrics(scored, "fare_amount").first()["r2"] > 0
 
 
 def test_jobs_share_a_lasting_database(spark, data_dir):
