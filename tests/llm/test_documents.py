@@ -105,6 +105,20 @@ def test_near_duplicates(documents, nothing, words_each):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_among_many_texts_with_much_in_common(spark):
+    # Made-up texts: each holds 58 % of the same 160 words, so any two of them are similar at about 0.4.
+    pick = random.Random(4)
+    sets = [{w for w in range(160) if pick.random() < 0.58} for _ in range(4000)]
+    for i in range(60):
+        own = sorted(sets[i])
+        new = len(own) // 12
+        sets[-1 - i] = set(own[new:]) | {1000 * (i + 1) + j for j in range(new)}
+    rows = [(i, " ".join(f"w{w}" for w in sorted(words))) for i, words in enumerate(sets)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words_each=1)
+    groups = {r.doc_id: r.component_id for r in found.collect()}
+    assert [i for i in range(60) if groups[i] != groups[3999 - i]] == []
+
+
 def test_estimate_follows_similarity():
     draw = np.random.default_rng(1)
     for common in (100, 700, 950):
