@@ -70,6 +70,8 @@ def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _bundles(trigrams: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
     """Sum of the trigram vectors of each owner."""
+    if not len(trigrams):
+        return np.zeros((owners, DIMENSIONS), np.float32)
     kinds, which = np.unique(trigrams, return_inverse=True)
     pairs, counts = np.unique(owner * len(kinds) + which, return_counts=True)
     vectors = _trigram_vectors(kinds).astype(np.float32)

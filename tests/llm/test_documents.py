@@ -207,6 +207,13 @@ def test_languages_on_held_out_texts(spark, nothing):
     assert {r.lang_pred for r in language.identify_languages(table, {}).collect()} == {"und"}
 
 
+def test_languages_where_no_text_has_a_letter(spark):
+    rows = spark.createDataFrame([(1, "12 34", "en"), (2, None, "en"), (3, "", "de")], "doc_id long, text string, lang string").coalesce(1)
+    learned = {"en": np.ones(language.DIMENSIONS), "de": -np.ones(language.DIMENSIONS)}
+    assert [(r.lang_pred, r.score) for r in language.identify_languages(rows, learned).collect()] == [(language.UNKNOWN, 0.0)] * 3
+    assert language.learn_prototypes(rows) == {}
+
+
 def test_packing_round_trip(documents, nothing):
     from tokenizers import Tokenizer
 
