@@ -26,7 +26,8 @@ from fareline.llm.text_arrays import _BYTE_CODES, BLANK, Texts, mix, slices, spa
 
 SPACE = "▁"
 FULL = (1 << 32) - 1
-MAX_STATES = 4_000_000
+CACHE_BYTES = 96 << 20
+WORD_BYTES = 120  # one word's entry in the dictionary of known words
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,6 +36,13 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((mix(keys) >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
 
 
+def _longer(values: np.ndarray, needed: int) -> np.ndarray:
+    """The same values with zeros behind them, half as many again as are needed."""
+    longer = np.zeros(needed + needed // 2, values.dtype)
+    longer[:len(values)] = values
+    return longer
+
+
 class PieceLattice:
     """Lattices of all different words met so far, each with its leading blanks.
 
@@ -71,17 +79,22 @@ class PieceLattice:
         self.size_of = np.array([len(t) for t in self.texts], np.int64)
         self._forget()
 
+    def held_bytes(self) -> int:
+        """Memory taken by the lattices of known words."""
+        return self.first_edge.nbytes + self.limits.nbytes + self.pieces.nbytes + WORD_BYTES * len(self.known)
+
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        # Filled from the front; the arrays double when they are full.
+        # Filled from the front; the arrays grow by half when they are full.
         self.n_states = self.n_edges = 0
         self.first_edge, self.limits, self.pieces = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int32)
 
     def _make_room(self, states: int, edges: int) -> None:
         if self.n_states + states + 1 > len(self.first_edge):
-            self.first_edge = np.resize(self.first_edge, 2 * (self.n_states + states + 1))
+            self.first_edge = _longer(self.first_edge, self.n_states + states + 1)
         if self.n_edges + edges > len(self.limits):
-            self.limits, self.pieces = (np.resize(x, 2 * (self.n_edges + edges)) for x in (self.limits, self.pieces))
+            self.limits = _longer(self.limits, self.n_edges + edges)
+            self.pieces = _longer(self.pieces, self.n_edges + edges)
 
     def _add(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Append the lattices of words given back to back; returns their first states."""
@@ -147,7 +160,7 @@ class PieceLattice:
         """(first state of each word's lattice, first word number of each text)."""
         starts, ends, first = texts.chunk_bounds()
         keys, where, which = np.unique(span_hashes(texts.codes(False), starts, ends), return_index=True, return_inverse=True)
-        if self.n_states > MAX_STATES:
+        if self.held_bytes() > CACHE_BYTES:
             self._forget()
         places = np.array([self.known.get(k, -1) for k in keys.tolist()], np.int64)
         new = np.flatnonzero(places < 0)
@@ -195,6 +208,11 @@ def _depth(location: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.log(-np.log(_uniform(keys))) - location
 
 
+def _spell(texts: list[bytes], ids: np.ndarray) -> str:
+    """The text that the pieces spell, without the space before its first word."""
+    return b"".join(map(texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
 def _sample_text(lattice: PieceLattice, words: np.ndarray, key: np.uint64, k: int, path: tuple[np.ndarray, np.ndarray, np.ndarray]
                  ) -> Iterator[tuple[np.ndarray, float, float]]:
     """Up to k different paths of one text as (pieces, log probability, log inclusion score)."""
@@ -254,9 +272,11 @@ def _lattice(path: str) -> PieceLattice:
     return PieceLattice(path)
 
 
-def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int = 0) -> DataFrame:
+def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int = 0, decode: bool = False) -> DataFrame:
     """doc_id, sample (from 0, highest perturbed value first), ids, log_prob and log_inclusion.
 
+    With ``decode`` there is also ``text``, spelled from ``ids`` as decode_pieces does, in the same pass.
+
     Gives ``k`` different segmentations of every whole text, or all it has if those are fewer.
     log_inclusion is the log of the chance that the segmentation is among the draws, given the
     best value left out; dividing by it makes sums over samples unbiased.  A null text counts as
@@ -287,14 +307,17 @@ def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int
                         logs.append(log_p)
                         scores.append(score)
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(rows)), pa.array(samples, pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32())),
-                     pa.array(logs, pa.float64()), pa.array(scores, pa.float64())], ["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
+                columns = {"doc_id": batch["doc_id"].take(pa.array(rows)), "sample": pa.array(samples, pa.int32()),
+                           "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32())),
+                           "log_prob": pa.array(logs, pa.float64()), "log_inclusion": pa.array(scores, pa.float64())}
+                if decode:
+                    columns["text"] = pa.array([_spell(lattice.texts, own_ids) for own_ids in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("row_key"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return keyed.transform(map_arrow, run, f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double")
+    text = ", text string" if decode else ""
+    return keyed.transform(map_arrow, run, f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double{text}")
 
 
 def decode_pieces(samples: DataFrame, model: str) -> DataFrame:
@@ -303,7 +326,7 @@ def decode_pieces(samples: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = _lattice(model).texts
         for batch in batches:
-            spelled = [None if ids is None else b"".join(texts[i] for i in ids).decode("utf-8", "replace")[1:] for ids in batch["ids"].to_pylist()]
+            spelled = [None if ids is None else _spell(texts, np.array(ids, np.int64)) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_pydict({**{n: batch[n] for n in batch.schema.names}, "text": pa.array(spelled, pa.string())})
 
     samples = samples.drop("text")

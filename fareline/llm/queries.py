@@ -81,8 +81,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two different random segmentations of every document into subword pieces, and a digest of the text they spell."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    samples = piece_sampling.sample_segmentations(_table(spark, folder, "documents"), model)
-    return piece_sampling.decode_pieces(samples, model).select(*samples.columns, _sha256("text").alias("text_sha256"))
+    samples = piece_sampling.sample_segmentations(_table(spark, folder, "documents"), model, decode=True)
+    return samples.select(*(c for c in samples.columns if c != "text"), _sha256("text").alias("text_sha256"))
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
