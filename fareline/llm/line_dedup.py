@@ -71,11 +71,16 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(columns)
 
 
-def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, copies_once: bool = False) -> DataFrame:
+def _held_by(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Lines that at least so many different doc_ids hold."""
+    return lines.distinct().groupBy("line").count().filter(F.col("count") >= min_documents).select("line")
+
+
+def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, groups: DataFrame | None = None) -> DataFrame:
     """Every document without the lines that at least ``min_documents`` documents hold.
 
-    With ``copies_once``, documents with exactly the same text count as one, so that a text
-    does not lose its lines only because it has many copies.
+    ``groups`` (doc_id, component_id) may name the group of copies that each document belongs to.  A group
+    then counts as one document, so that a text does not lose its lines only because it has many copies.
 
     Returns all columns, ``text`` replaced, with ``n_lines`` (before dropping) and
     ``n_dropped``, which replace input columns of those names.  Blank lines always stay.  A
@@ -86,10 +91,12 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, copies_on
     documents = documents.select(*columns, *(F.col("lines").alias("_lines") for c in documents.columns if c == "lines"))
     own = documents.select("doc_id", "text")
     exploded = own.transform(map_arrow, _explode, own.select("doc_id", F.lit(0).cast("long").alias("line")).schema)
-    holders = documents.select(F.xxhash64("text").alias("doc_id"), "text") if copies_once else own
-    held = holders.transform(map_arrow, _explode, holders.select("doc_id", F.lit(0).cast("long").alias("line")).schema).distinct()
     # As a table of its own it can be broadcast if small, and joined with a very frequent line split up if not.
-    frequent = keep(held.groupBy("line").count().filter(F.col("count") >= min_documents).select("line"))
+    frequent = keep(_held_by(exploded, min_documents))
+    if groups is not None:
+        group_of = groups.select("doc_id", "component_id").distinct()
+        held = left_join(exploded.join(frequent, "line"), group_of, "doc_id").select(F.col("component_id").alias("doc_id"), "line")
+        frequent = keep(_held_by(held, min_documents))
     dropped = exploded.join(frequent, "line").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     joined = left_join(documents, dropped, "doc_id")
     schema = joined.drop("lines").withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
