@@ -29,24 +29,26 @@ def _as_before(documents: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a text or a letter go.
+    """Documents whose language can be told, each with a ``lang``; those without a text or a letter go.
 
-    Where no document has a label to learn from, all with a letter stay.
+    A missing ``lang`` is filled with the language found; given ones stay.  Where no document has a label
+    to learn from, all with a letter stay as they are.
     """
     prototypes = learn_prototypes(docs)
     if not prototypes:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs.select("doc_id", "text"), prototypes)
-    kept = found.filter(F.col("lang_pred") != UNKNOWN).select("doc_id", F.lit(True).alias("_known")).distinct()
-    return left_join(docs, kept, "doc_id").filter("_known").select(*docs.columns)
+    own = {name: f"_own_{name}" for name in ("lang_pred", "score") if name in docs.columns}
+    found = identify_languages(docs.withColumnsRenamed(own), prototypes).filter(F.col("lang_pred") != UNKNOWN)
+    return (found.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score")
+            .withColumnsRenamed({there: name for name, there in own.items()}).select(*docs.columns))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more different texts hold.
+    """Documents without the lines that ten or more documents hold.
 
-    Exact copies count once: one of them is to stay, and it needs its lines.
+    Near copies count as one document: one of them is to stay, and it needs its lines.
     """
-    return _as_before(drop_frequent_lines(docs, copies_once=True), docs)
+    return _as_before(drop_frequent_lines(docs, groups=keep(near_duplicates(docs))), docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
