@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.functions import trip_columns as tc
-from fareline.sources.tables import overwrite_table, table_exists, with_key_guard
+from fareline.sources.tables import append_by_name, overwrite_table, table_exists, with_key_guard
 
 KEY = "trip_sk"
 LABEL = "fare_amount"
@@ -245,9 +245,12 @@ def merge_feature_increment(increment: DataFrame, table: str, quarantine_table:
     A new key whose rows agree is inserted.  A stored key whose increment rows equal
     the stored row is unchanged.  A key that the increment contradicts, whether
     stored or new, leaves the table and its rows go to the quarantine; a key already
-    quarantined stays out.  The new snapshot is checkpointed to the shared folder
-    before it replaces the table, so the table is never read and overwritten by the
-    same job.
+    quarantined stays out.
+
+    New keys are appended, so the stored files stay as they are.  Only an increment that takes
+    stored keys out rewrites the table, from a snapshot in the shared folder, which also
+    joins the files of earlier increments.  An append that stopped half-way is completed by
+    merging again: keys that it did store are unchanged then.
 
     ``increment_id`` names the increment: merging it again under the same id, after a stop at
     any point or after it was complete, gives the tables of a single merge.
@@ -281,7 +284,6 @@ def merge_feature_increment(increment: DataFrame, table: str, quarantine_table:
     dropped = inc.where(F.col("_status").isin("conflict", "blocked")).select(KEY)
     inserts = inc.where(F.col("_status") == "insert").select(
         KEY, *[F.col(f"_lo.{c}").alias(c) for c in FEATURES])
-    snapshot = current.join(dropped, KEY, "left_anti").unionByName(inserts).checkpoint()
 
     cols = [c.name for c in QUARANTINE_SCHEMA.fields if c.name != "reason"]
     new_rejects = (increment.where(F.col(KEY).isNull()).select(*cols, F.lit(NULL_KEY).alias("reason"))
@@ -296,7 +298,11 @@ def merge_feature_increment(increment: DataFrame, table: str, quarantine_table:
     if quarantine.where(F.col(INCREMENT) == increment_id).isEmpty():
         overwrite_table(quarantine.unionByName(new_rejects.withColumn(INCREMENT, F.lit(increment_id))).checkpoint(),
                         quarantine_table)
-    write_feature_snapshot(snapshot, table)
+    if inc.where(F.col("_status").isin("conflict", "blocked") & F.col("_stored").isNotNull()).isEmpty():
+        append_by_name(spark, with_key_guard(inserts, [KEY]), table)
+        spark.catalog.refreshTable(table)
+    else:
+        write_feature_snapshot(current.join(dropped, KEY, "left_anti").unionByName(inserts).checkpoint(), table)
     return read_feature_table(spark, table)
 
 

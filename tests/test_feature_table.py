@@ -126,3 +126,22 @@ def test_equal_rejected_rows_of_two_increments_both_count(spark):
     for name in ("one", "two"):
         feat.merge_feature_increment(_features(spark, row), f"{db}.features", f"{db}.quarantine", name)
     assert spark.table(f"{db}.quarantine").count() == 2
+
+
+def test_merge_of_new_keys_leaves_stored_files_alone(spark):
+    def trip(day, zip_code=10001):
+        return (T0 + dt.timedelta(days=day), T0 + dt.timedelta(days=day, minutes=5), 1.0, 9.0, zip_code, 10002)
+
+    db = new_database(spark, "test_append_merge")
+    table, quarantine = f"{db}.features", f"{db}.quarantine"
+    stored = set(feat.write_feature_table(_features(spark, [trip(0), trip(1)]), table, quarantine).inputFiles())
+    later = _features(spark, [trip(1), trip(2), trip(3), (T0, None, None, None, None, 1)])
+    # As if an earlier try had stopped after it stored one of the two new keys.
+    append_by_name(spark, _features(spark, [trip(3)]).select(*feat.FEATURE_TABLE_COLUMNS), table)
+    merged = feat.merge_feature_increment(later, table, quarantine, "later")
+    assert stored <= set(merged.inputFiles())
+    assert sorted(r.trip_day for r in merged.collect()) == [T0.day + i for i in range(4)]
+    files = set(merged.inputFiles())
+    again = feat.merge_feature_increment(later, table, quarantine, "later")
+    assert again.count() == 4 and files <= set(again.inputFiles())
+    assert spark.table(quarantine).count() == 1
