@@ -124,8 +124,8 @@ def _candidates(classes: DataFrame) -> DataFrame:
 
     related, turn = None, 0
     while turn == 0 or not pool.isEmpty():
-        leaders = keep(pool.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("b"), F.count("*").alias("n"))
-                       .filter("n > 1").select("band", "b"))
+        leaders = (pool.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("b"), F.count("*").alias("n"))
+                   .filter("n > 1").select("band", "b"))
         met = keep(pool.join(leaders, "band").filter("doc_id <> b").select("band", F.col("doc_id").alias("a"), "b"))
         judged = keep(met.select("a", "b").distinct().join(sketch.withColumnRenamed("doc_id", "a"), "a").join(others, "b")
                       .transform(map_arrow, _compare(turn), "a long, b long, related boolean, further binary"))
