@@ -163,3 +163,19 @@ def test_inner_node_without_split_sends_every_row_right(spark):
     assert list(model.predict(xs)) == [8.0, 8.0, 20.0, 20.0]
     paths = model.leaf_paths()
     assert np.allclose(paths.base_value() + paths.shap(xs).sum(axis=1), model.predict(xs))
+
+
+def test_attributions_look_up_what_each_leaf_contributes(monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [r for t in range(6) for r in random_tree(rng, "r", t, 0.3, 5, 6)]
+    paths = ensemble(rows, ("a", "b", "c", "d", "e")).leaf_paths()
+    xs = rng.integers(-3, 4, (500, 5)).astype(float)
+    xs[rng.random(xs.shape) < 0.1] = np.nan
+    calls = []
+    compute = type(paths)._contributions
+    monkeypatch.setattr(type(paths), "_contributions", lambda self, o: calls.append(o.shape[0]) or compute(self, o))
+    found = paths.shap(xs)
+    # The integrals are taken once per leaf and set of followed features, not once per row.
+    assert set(calls) == {2 ** paths.feature.shape[1]} and len(calls) == len(paths.value)
+    monkeypatch.setattr("fareline.operators.ensemble.TABLE_DEPTH", 0)
+    assert np.allclose(found, paths.shap(xs), atol=1e-12)
