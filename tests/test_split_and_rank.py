@@ -1,3 +1,4 @@
+import os
 import math
 from fractions import Fraction
 
@@ -73,3 +74,12 @@ def test_resample_draws_each_cell_from_its_column(spark):
     assert len(rows) == 20 and sorted(r.mock_row for r in rows) == list(range(20))
     assert all(r.dropoff_zip in range(5) for r in rows)
     assert all(r.trip_distance is None or r.trip_distance in {0.0, 1.0, 3.0, 4.0} for r in rows)
+
+
+def test_ranked_rows_take_little_space(spark, scratch, monkeypatch):
+    monkeypatch.setattr("fareline.operators.ranking.new_run_folder", lambda session, label: f"{scratch}/{label}")
+    rows = spark.range(20_000).select("id", F.lit("the same long text " * 20).alias("text"))
+    ranked = global_rank(rows, [F.col("id").desc()]).rows
+    assert ranked.where(F.col("rank") + F.col("id") != 20_000).isEmpty() and ranked.count() == 20_000
+    size = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(scratch) for name in names)
+    assert 0 < size < 1_000_000
