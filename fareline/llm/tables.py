@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.session import shared_root, ship_package
+from fareline.sources.tables import likely_in
 
-ID_BITMAPS, BITMAP_BITS = 2048, 32768  # 8 MB at most; a bitmap's size is fixed by Spark
+__all__ = ["keep", "left_join", "likely_in", "map_arrow"]
 
 
 def map_arrow(table: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
@@ -41,18 +42,3 @@ def left_join(table: DataFrame, found: DataFrame, key: str) -> DataFrame:
     """Attach the other columns of `found` (one row per key) to every row; a null key finds null."""
     other = found.withColumnRenamed(key, "_found_key")
     return table.join(other, table[key].eqNullSafe(F.col("_found_key")), "left").drop("_found_key")
-
-
-def likely_in(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is in `ids`, and a few others: keeps needless texts out of a join's shuffle.
-
-    Each id sets one of 67 million bits, so what is broadcast has a fixed size.  With more ids than
-    that most rows pass, and the join that follows drops them.
-    """
-    place = F.pmod(F.xxhash64(key), F.lit(ID_BITMAPS * BITMAP_BITS))
-    bitmaps = (ids.select(place.alias("_place")).groupBy(F.expr(f"_place DIV {BITMAP_BITS}").alias("_bitmap"))
-               .agg(F.bitmap_construct_agg(F.col("_place") % BITMAP_BITS).alias("_bits")))
-    held = "conv(hex(substring(_bits, CAST(_place % {0} DIV 8 AS INT) + 1, 1)), 16, 10)".format(BITMAP_BITS)
-    return (table.withColumn("_place", place).withColumn("_bitmap", F.expr(f"_place DIV {BITMAP_BITS}"))
-            .join(F.broadcast(bitmaps), "_bitmap")
-            .filter(F.expr(f"getbit(CAST({held} AS BIGINT), CAST(_place % 8 AS INT)) = 1")).select(*table.columns))

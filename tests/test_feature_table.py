@@ -51,6 +51,28 @@ def test_feature_table_quarantines_null_and_conflicting_keys(spark):
     assert reasons == {"null_key": 1, "conflicting_key": 2}
 
 
+def test_trips_are_grouped_and_looked_up_by_the_parts_of_their_key(spark, capsys):
+    rows = [(T0 + dt.timedelta(hours=i % 4), T0 + dt.timedelta(hours=i % 4, minutes=5 + (i > 8) * (i % 4 == 1)), None if i % 4 == 3 else 1.5,
+             float(i), None if i == 7 else 10001, 10002) for i in range(12)]
+    trips = spark.createDataFrame(rows, TRIPS_SCHEMA)
+    plain, timed = feat.trip_features(trips), feat.trip_features(trips, "tpep_pickup_datetime")
+    db = new_database(spark, "test_key_parts")
+    want = feat.write_feature_table(plain, f"{db}.plain", f"{db}.plain_q")
+    got = feat.write_feature_table(timed, f"{db}.timed", f"{db}.timed_q")
+    assert got.columns == want.columns and got.dtypes == want.dtypes
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr) and got.count() == 3
+    quarantines = [spark.table(f"{db}.{name}_q") for name in ("plain", "timed")]
+    assert quarantines[0].dtypes == quarantines[1].dtypes
+    assert sorted(quarantines[0].collect(), key=repr) == sorted(quarantines[1].collect(), key=repr)
+    assert {r.reason for r in quarantines[1].collect()} == {"null_key", "conflicting_key"}
+    training = feat.trip_training_set(timed, f"{db}.timed")
+    by_key = feat.training_set(feat.label_spine(plain), want)
+    assert training.dtypes == by_key.dtypes
+    assert sorted(training.collect(), key=repr) == sorted(by_key.collect(), key=repr)
+    training.explain()
+    assert "hashpartitioning(trip_sk" not in capsys.readouterr().out
+
+
 def test_merge_inserts_blocks_conflicts_and_is_idempotent(spark):
     first = [(T0, T0 + dt.timedelta(minutes=5), 1.0, 9.0, 10001, 10002)]
     later = [
