@@ -12,7 +12,7 @@ wherever and whenever it is computed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import cache
 
 import numpy as np
@@ -214,8 +214,11 @@ def _spell(texts: list[bytes], ids: np.ndarray) -> str:
 
 
 def _sample_text(lattice: PieceLattice, words: np.ndarray, key: np.uint64, k: int, path: tuple[np.ndarray, np.ndarray, np.ndarray]
-                 ) -> Iterator[tuple[np.ndarray, float, float]]:
-    """Up to k different paths of one text as (pieces, log probability, log inclusion score)."""
+                 ) -> Generator[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray], list[tuple[np.ndarray, float, float]]]:
+    """Up to k different paths of one text as (pieces, log probability, log inclusion score).
+
+    Yields the states and keys of the paths it needs next and is sent what ``walk`` gives for them.
+    """
 
     def regions(edges: np.ndarray, states: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
         """Log probability up to each edge, and the depth of the best of the branches not taken there."""
@@ -253,17 +256,40 @@ def _sample_text(lattice: PieceLattice, words: np.ndarray, key: np.uint64, k: in
             depth[at] = np.logaddexp(-value + np.log1p(-np.exp(min(value - bound, 0.0))), rest)
         # Walk on from the branch to the word's end, then through the words behind it.
         onward = np.r_[state + lattice.size_of[lattice.pieces[choices[pick]]], words[word[at] + 1:]]
-        more, more_states, first = lattice.walk(onward, own + np.arange(1, len(onward) + 1, dtype=np.uint64) * (_STEP << np.uint64(1)))
+        more, more_states, first = yield onward, own + np.arange(1, len(onward) + 1, dtype=np.uint64) * (_STEP << np.uint64(1))
         new = np.r_[edges[:at], choices[pick], more]
         new_states = np.r_[states[:at], state, more_states]
         new_word = np.r_[word[:at + 1], np.repeat(np.arange(word[at], word[at] + len(onward)), np.diff(first))]
         new_total, new_depth = regions(new, new_states, number)
         new_depth[:at + 1] = np.inf
         found.append((new, new_states, new_word, new_total, new_depth, value))
+    samples = []
     for edges, _, _, total, *_ in found:
         # The chance to lie above the best value left out; far below it, that chance is the ratio itself.
         x = float(total[-1]) - value
-        yield lattice.pieces[edges], float(total[-1]), x if x < -30 else float(np.log(-np.expm1(-np.exp(min(x, 700.0)))))
+        samples.append((lattice.pieces[edges], float(total[-1]), x if x < -30 else float(np.log(-np.expm1(-np.exp(min(x, 700.0)))))))
+    return samples
+
+
+def _side_by_side(lattice: PieceLattice, samplers: list[Generator]) -> list[list[tuple[np.ndarray, float, float]]]:
+    """What each ``_sample_text`` returns; the paths that they need next are walked together."""
+    samples, answers = [[] for _ in samplers], dict.fromkeys(range(len(samplers)))
+    while answers:
+        asked = {}
+        for t, answer in answers.items():
+            try:
+                asked[t] = samplers[t].send(answer)
+            except StopIteration as end:
+                samples[t] = end.value
+        answers = {}
+        if asked:
+            states, keys = map(np.concatenate, zip(*asked.values(), strict=True))
+            edges, left, first = lattice.walk(states, keys)
+            ends = np.cumsum([len(own) for own, _ in asked.values()]).tolist()
+            for t, a, b in zip(asked, [0, *ends[:-1]], ends, strict=True):
+                part = slice(first[a], first[b])
+                answers[t] = edges[part], left[part], first[a:b + 1] - first[a]
+    return samples
 
 
 @cache
@@ -296,11 +322,12 @@ def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int
                 number = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
                 edges, states, begins = lattice.walk(words, np.repeat(own, np.diff(first)) + (number + 1).astype(np.uint64) * (_STEP << np.uint64(1)))
                 word = np.repeat(number, np.diff(begins))
+                parts = [slice(begins[a], begins[b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+                samplers = [_sample_text(lattice, words[first[t]:first[t + 1]], own[t], k, (edges[part], states[part], word[part]))
+                            for t, part in enumerate(parts)]
                 rows, ids, samples, logs, scores = [], [], [], [], []
-                for t in range(len(texts)):
-                    part = slice(begins[first[t]], begins[first[t + 1]])
-                    path = (edges[part], states[part], word[part])
-                    for sample, (pieces, log_p, score) in enumerate(_sample_text(lattice, words[first[t]:first[t + 1]], own[t], k, path)):
+                for t, drawn in enumerate(_side_by_side(lattice, samplers)):
+                    for sample, (pieces, log_p, score) in enumerate(drawn):
                         rows.append(texts.first + t)
                         ids.append(pieces)
                         samples.append(sample)

@@ -267,3 +267,20 @@ def test_segmentations_follow_their_probabilities(spark):
         assert abs(count / 4000 - p) < 5 * np.sqrt(p * (1 - p) / 4000) + 1e-3
     # Weighted by the inclusion score, the samples' probabilities add up to 1 on average.
     assert abs(sum(np.exp(r.log_prob - r.log_inclusion) for r in rows) / 4000 - 1) < 0.05
+
+
+def test_paths_of_different_texts_are_walked_together():
+    class Walks:
+        calls = 0
+
+        def walk(self, states, keys):
+            self.calls += 1
+            return states * 2, keys, np.arange(len(states) + 1)
+
+    def sampler(*states):
+        edges, keys, first = yield np.array(states), np.array(states)
+        return [edges.tolist(), keys.tolist(), first.tolist()]
+
+    walks = Walks()
+    assert piece_sampling._side_by_side(walks, [sampler(1, 2), sampler(3)]) == [[[2, 4], [1, 2], [0, 1, 2]], [[6], [3], [0, 1]]]
+    assert walks.calls == 1
