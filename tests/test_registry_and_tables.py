@@ -15,7 +15,7 @@ from fareline.plans import jobs
 from fareline.plans.workflow import Workflow
 from fareline.session import new_database, new_run_folder
 from fareline.sources.registry import collect_run_nodes
-from fareline.sources.tables import overwrite_table, table_exists
+from fareline.sources.tables import likely_in, overwrite_table, surely_not_in, table_exists
 from fareline.sources.trips import SchemaMismatch, scan_trips
 
 VERSION = "model_name string, version string, run_id string, source string, aliases array<string>, feature_names array<string>, created_at timestamp, status string, description string"
@@ -123,3 +123,12 @@ def test_score_drift(spark):
     holdout = spark.createDataFrame([(1,), (3,), (None,)], "a int")
     rows = sorted(tuple(r) for r in prediction_log.score_drift(log, holdout, ["a"]).collect())
     assert rows == [(1, "r", "a", 3, 2.0, 12.0, 1.0, 3.0, 0, 1, True), (2, "r", "a", 1, None, None, 1.0, 3.0, 0, 0, False)]
+
+
+def test_bitmap_divides_a_table_without_losing_rows(spark):
+    rows = spark.range(3000).withColumn("part", F.when(F.col("id") % 5 > 0, F.col("id") % 7))
+    wanted = rows.where("id % 3 = 0")
+    likely, surely_not = likely_in(rows, wanted, "id", "part"), surely_not_in(rows, wanted, "id", "part")
+    assert sorted(r.id for r in likely.unionByName(surely_not).collect()) == list(range(3000))
+    assert {r.id for r in surely_not.collect()}.isdisjoint(range(0, 3000, 3)) and surely_not.count() > 1900
+    assert surely_not_in(rows, wanted.where("id < 0"), "id").count() == 3000

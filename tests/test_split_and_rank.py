@@ -83,3 +83,8 @@ def test_ranked_rows_take_little_space(spark, scratch, monkeypatch):
     assert ranked.where(F.col("rank") + F.col("id") != 20_000).isEmpty() and ranked.count() == 20_000
     size = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(scratch) for name in names)
     assert 0 < size < 1_000_000
+
+
+def test_split_rows_are_stored_as_columns(spark):
+    split = train_test_split(_training(spark, 40), fraction=0)
+    assert split.inputFiles() and split.where("split = 'train'").count() == 40
