@@ -54,6 +54,13 @@ def test_interaction_names_the_other_feature(spark):
     assert a.interaction_value == 15.0
 
 
+def test_interaction_of_one_feature_keeps_hexadecimal_row_ids(spark):
+    ids = {"a": "0a" * 32, "b": "ff" * 32}
+    rows = stacked(spark).replace(ids, subset=["row_id"])
+    got = explain.interaction(rows, ["x0", "x1"], ["x0"]).collect()
+    assert {tuple(r) for r in got} == {("m", ids["a"], "x0", 1.0, -5.2, "x1", 15.0), ("m", ids["b"], "x0", 3.0, 8.7, "x1", 5.0)}
+
+
 def test_zoom_keeps_rows_inside_the_bounds(spark):
     inter = explain.interaction(stacked(spark), ["x0", "x1"])
     rows = explain.feature_zoom(inter, "x0", x_lo=2.0).collect()
