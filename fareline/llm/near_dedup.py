@@ -3,7 +3,8 @@
 Each document's shingle set is sketched by the smallest hash under many hash functions,
 stored as a leading-zero count with ten mantissa bits (16 bits each).  Documents that agree in a band of
 such registers meet in a bucket, where each is compared with one leading document.  The
-share of equal registers, corrected for registers that agree by chance, tells which are related to it.
+share of registers that are equal in their last byte, corrected for those that agree by chance, tells which are
+related to it.
 The others are dealt into smaller buckets by further registers and get new leaders, until none is left.
 What hangs together is then compared exactly, on whole shingle sets, in blocks of
 bounded size; only links that hold there count.
@@ -59,23 +60,28 @@ def estimated_similarity(one: np.ndarray, other: np.ndarray, n_one: np.ndarray,
 
     Two smallest hashes of n and m shingles have the same exponent by chance with the summed
     product of their chances for each exponent, and then the same mantissa bits once in 2**bits.
+    Of registers given by their last bytes only, different ones agree once in 256.
     """
     edges = 2.0 ** -np.arange(0, 65)
     chance = [(1 - edges[1:]) ** n[:, None] - (1 - edges[:-1]) ** n[:, None] for n in (n_one, n_other)]
     by_chance = (chance[0] * chance[1]).sum(axis=1) / 2 ** MANTISSA_BITS
+    if one.dtype == np.uint8:
+        by_chance += (1 - by_chance) / 256
     return ((one == other).mean(axis=1) - by_chance) / (1 - by_chance)
 
 
 def _sketch(words_each: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sets, sketches = [], [], []
+            counts, sets, firsts, lasts = [], [], [], []
             for _, shingles in _shingle_sets(batch, words_each):
                 counts.append(len(shingles))
                 sets.append(int(span_hashes(shingles, np.array([0]), np.array([len(shingles)])).view(np.int64)[0]))
-                sketches.append(registers(shingles).tobytes() if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(sets, pa.int64()),
-                                              pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "shingle_set", "registers"])
+                own = registers(shingles) if len(shingles) else None
+                firsts.append(None if own is None else (own >> 8).astype(np.uint8).tobytes())
+                lasts.append(None if own is None else own.astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(sets, pa.int64()), pa.array(firsts, pa.binary()),
+                                              pa.array(lasts, pa.binary())], ["doc_id", "n_shingles", "shingle_set", "first_bytes", "last_bytes"])
 
     return run
 
@@ -85,8 +91,9 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weights = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         if len(batch):
-            values = np.frombuffer(b"".join(batch["registers"].to_pylist()), np.uint16).reshape(len(batch), BANDS, BAND_ROWS)
-            keys = mix((mix(values.astype(np.uint64) + np.uint64(1)) * weights).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+            first, last = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).astype(np.uint64) for c in ("first_bytes", "last_bytes"))
+            values = (first << np.uint64(8) | last).reshape(len(batch), BANDS, BAND_ROWS)
+            keys = mix((mix(values + np.uint64(1)) * weights).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), batch["doc_id"].take(
                 pa.array(np.repeat(np.arange(len(batch)), BANDS)))], ["band", "doc_id"])
 
@@ -98,7 +105,7 @@ def _compare(turn: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(len(batch), -1) for c in ("registers", "b_registers"))
+                one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("last_bytes", "b_last_bytes"))
                 related = estimated_similarity(one, other, batch["n_shingles"].to_numpy(), batch["b_n_shingles"].to_numpy()) >= RELATED
                 further = [None if known else row.tobytes() for known, row in zip(related, one[:, first:first + FURTHER], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(related), pa.array(further, pa.binary())],
@@ -114,13 +121,13 @@ def _candidates(classes: DataFrame) -> DataFrame:
     Every fourth bucket is split twice, by different registers: a pair at 80 % then shares as many buckets
     after a turn as before it, on average, while unrelated documents share ever fewer.
     """
-    sketch = classes.select("doc_id", "n_shingles", "registers")
-    others = sketch.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_n_shingles"), F.col("registers").alias("b_registers"))
-    pool = sketch.select("doc_id", "registers").transform(map_arrow, _bands, "band long, doc_id long")
+    sketch = classes.select("doc_id", "n_shingles", "last_bytes")
+    others = sketch.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_n_shingles"), F.col("last_bytes").alias("b_last_bytes"))
+    pool = classes.select("doc_id", "first_bytes", "last_bytes").transform(map_arrow, _bands, "band long, doc_id long")
 
     def narrower(bits: int) -> Column:
         place = F.pmod(F.shiftright("band", bits), F.lit(FURTHER)).cast("int")
-        return F.xxhash64("band", place, F.substring("further", 2 * place + 1, F.lit(2)))
+        return F.xxhash64("band", place, F.substring("further", place + 1, F.lit(1)))
 
     related, turn = None, 0
     while turn == 0 or not pool.isEmpty():
@@ -221,10 +228,11 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
     all similar at 33 %, none was missed, nor of 200 pairs at 80 % among 5,000.
     """
     own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = keep(own.transform(map_arrow, _sketch(words_each), "doc_id long, n_shingles long, shingle_set long, registers binary"))
+    sketches = keep(own.transform(map_arrow, _sketch(words_each), "doc_id long, n_shingles long, shingle_set long, first_bytes binary, last_bytes binary"))
     filled = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     # Documents with equal sets are one from here on: the first of them.
-    classes = keep(filled.groupBy("shingle_set", "n_shingles").agg(F.min_by("registers", "doc_id").alias("registers"), F.min("doc_id").alias("doc_id")))
+    classes = keep(filled.groupBy("shingle_set", "n_shingles").agg(
+        F.min_by("first_bytes", "doc_id").alias("first_bytes"), F.min_by("last_bytes", "doc_id").alias("last_bytes"), F.min("doc_id").alias("doc_id")))
 
     clusters = keep(components(_candidates(classes)).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster"))
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
@@ -240,6 +248,6 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
     groups = components(links).withColumnRenamed("node", "first")
     named = left_join(classes.select("shingle_set", "n_shingles", F.col("doc_id").alias("first")), groups, "first")
     named = named.select("shingle_set", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-    return (sketches.drop("registers").join(named, ["shingle_set", "n_shingles"], "left")
+    return (sketches.drop("first_bytes", "last_bytes").join(named, ["shingle_set", "n_shingles"], "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

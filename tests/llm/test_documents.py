@@ -129,6 +129,13 @@ def test_estimate_follows_similarity():
         assert abs(near_dedup.estimated_similarity(one, other, n, n)[0] - common / (2000 - common)) < 0.12
 
 
+def test_last_bytes_that_agree_by_chance_do_not_count():
+    draw = np.random.default_rng(2)
+    one, other = (np.stack([near_dedup.registers(draw.integers(0, 1 << 63, 50, dtype=np.uint64)) for _ in range(400)]).astype(np.uint8) for _ in range(2))
+    n = np.full(400, 50)
+    assert abs(near_dedup.estimated_similarity(one, other, n, n).mean()) < 0.002
+
+
 def test_links_connect_blocks_exactly():
     draw = random.Random(2)
     base = np.arange(100, dtype=np.uint64)
