@@ -30,6 +30,7 @@ BANDS, BAND_ROWS, MANTISSA_BITS = 45, 5, 10
 BLOCK_DOCUMENTS = 512
 TASK_DOCUMENTS = 2048
 RELATED = 0.5
+BATCH_BYTES = 4 << 20  # shingle sets that leave a task together
 FURTHER = 32  # registers that a bucket can be split by in one turn
 _FACTORS = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -147,9 +148,14 @@ def _candidates(classes: DataFrame) -> DataFrame:
 def _sets(words_each: int):
     """Add each document's shingle set, once for every pair of blocks that it takes part in."""
 
+    def placed(batch: pa.RecordBatch, rows: list[int], low: list[int], high: list[int], sets: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*(batch[c].take(pa.array(rows, pa.int64())) for c in ("doc_id", "cluster", "block")), pa.array(low, pa.int64()),
+             pa.array(high, pa.int64()), pa.array(sets, pa.binary())], ["doc_id", "cluster", "block", "low", "high", "shingles"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sets, low, high = [], [], [], []
+            rows, sets, low, high, held = [], [], [], [], 0
             blocks, own = batch["blocks"].to_pylist(), batch["block"].to_pylist()
             for row, shingles in _shingle_sets(batch, words_each):
                 data = shingles.tobytes()
@@ -158,9 +164,11 @@ def _sets(words_each: int):
                     sets.append(data)
                     low.append(min(own[row], other))
                     high.append(max(own[row], other))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c].take(pa.array(rows, pa.int64())) for c in ("doc_id", "cluster", "block")), pa.array(low, pa.int64()),
-                 pa.array(high, pa.int64()), pa.array(sets, pa.binary())], ["doc_id", "cluster", "block", "low", "high", "shingles"])
+                    held += len(data)
+                    if held > BATCH_BYTES:
+                        yield placed(batch, rows, low, high, sets)
+                        rows, sets, low, high, held = [], [], [], [], 0
+            yield placed(batch, rows, low, high, sets)
 
     return run
 

@@ -27,6 +27,7 @@ from fareline.llm.text_arrays import _BYTE_CODES, BLANK, Texts, mix, slices, spa
 SPACE = "▁"
 FULL = (1 << 32) - 1
 CACHE_BYTES = 96 << 20
+TOGETHER_BYTES = 1 << 20  # texts whose paths are walked together
 WORD_BYTES = 120  # one word's entry in the dictionary of known words
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -315,7 +316,7 @@ def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int
         lattice = _lattice(model)
         for batch in batches:
             row_keys = batch["row_key"].to_numpy().view(np.uint64)
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], TOGETHER_BYTES):
                 spaced = Texts(texts.first, np.insert(texts.data, texts.offsets[:-1], 32), texts.offsets + np.arange(len(texts) + 1))
                 words, first = lattice.states(spaced)
                 own = mix(row_keys[texts.first:texts.first + len(texts)] + np.uint64(seed))

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,6 +137,14 @@ def test_last_bytes_that_agree_by_chance_do_not_count():
     assert abs(near_dedup.estimated_similarity(one, other, n, n).mean()) < 0.002
 
 
+def test_shingle_sets_leave_in_small_batches():
+    texts = [" ".join(f"{row}.{word}" for word in range(40_000)) for row in range(30)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(30), "text": texts, "cluster": [1] * 30, "block": [0] * 30, "blocks": [1] * 30})
+    sent = list(near_dedup._sets(1)(iter([batch])))
+    assert max(b.nbytes for b in sent) < 5 << 20
+    assert [i for b in sent for i in b["doc_id"].to_pylist()] == list(range(30))
+
+
 def test_links_connect_blocks_exactly():
     draw = random.Random(2)
     base = np.arange(100, dtype=np.uint64)
